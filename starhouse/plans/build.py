@@ -175,3 +175,15 @@ def build_tables(spark: SparkSession, layout: Layout, names: Sequence[str]) -> N
 
     for name in names:
         build_table(spark, TABLES[name], layout)
+
+
+def resume_warehouse(spark: SparkSession, layout: Layout, specs: Mapping[str, TableSpec] | None = None) -> DataFrame:
+    """Finish a warehouse build that stopped partway.
+
+    Whatever the stopped run left (tables new, old or missing, a table
+    partly written, uncommitted task output), every table is rebuilt and
+    republished with a full overwrite, dimensions first, so the result
+    equals an uninterrupted build. Overwriting a table replaces its whole
+    folder, which removes the partial output of the stopped run.
+    """
+    return build_warehouse(spark, layout, specs)

@@ -256,14 +256,14 @@ def landing_layout(root: str, warehouse: str) -> Layout:
 
 # Reader settings of each delimited lookup file.
 DELIMITED_SOURCES: dict[str, Source] = {
-    "airport_directory": Source("csv", AIRPORT_DIRECTORY, {"sep": ","}),
+    "airport_directory": Source("csv", AIRPORT_DIRECTORY, {"sep": ",", "quote": '"', "escape": '"'}),
     "port_lookup": Source("csv", PORT_LOOKUP, {"sep": ",", "quote": "'", "escape": "'"}),
     "country_lookup": Source("text_split", COUNTRIES_TEXT, {"sep": ","}),
-    "city_demographics": Source("csv", DEMOGRAPHICS_CSV, {"sep": ";"}),
+    "city_demographics": Source("csv", DEMOGRAPHICS_CSV, {"sep": ";", "quote": '"', "escape": '"'}),
     "mode_lookup": Source("csv", MODES_CSV, {"sep": ",", "quote": "'", "escape": "'"}),
-    "state_lookup": Source("csv", STATE_LOOKUP, {"sep": ","}),
-    "city_temperatures": Source("csv", CITY_TEMPERATURES, {"sep": ","}),
-    "visa_lookup": Source("csv", VISA_CSV, {"sep": ","}),
+    "state_lookup": Source("csv", STATE_LOOKUP, {"sep": ",", "quote": '"', "escape": '"'}),
+    "city_temperatures": Source("csv", CITY_TEMPERATURES, {"sep": ",", "quote": '"', "escape": '"'}),
+    "visa_lookup": Source("csv", VISA_CSV, {"sep": ",", "quote": '"', "escape": '"'}),
 }
 
 

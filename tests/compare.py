@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return float(v)
     if hasattr(v, "item"):
         try:
             return _norm(v.item())
@@ -50,9 +50,19 @@ def _norm(v):
     return v
 
 
+def _sort_key(r):
+    return tuple((x is None, str(type(x)), round(x, 4) if isinstance(x, float) else (x if x is not None else 0)) for x in r)
+
+
 def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = [tuple(_norm(x) for x in r) for r in df[columns].itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, (float, int)):
+        return math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
 
 
 def assert_same(spark_df, expected: pd.DataFrame) -> None:
@@ -63,4 +73,4 @@ def assert_same(spark_df, expected: pd.DataFrame) -> None:
     a, b = rows(got, cols), rows(expected, cols)
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"
+        assert len(x) == len(y) and all(_same(p, q) for p, q in zip(x, y)), f"{x} != {y}"
