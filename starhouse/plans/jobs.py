@@ -469,3 +469,58 @@ def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
     from starhouse.plans.profiling import duplicate_rows
 
     return duplicate_rows(_landed(spark, root))
+
+
+# ------------------------------------------------------------ partition loads
+def incremental_fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """Fact from the records landed before July 2016, then the later
+    landing batches merged in landing order (a month of batches per merge)."""
+    from datetime import datetime, timezone
+
+    from starhouse.plans.fact import replay_landings
+
+    layout = layout_for(spark, root)
+    build_table(spark, DIMENSIONS["states"], layout)
+    build_table(spark, DIMENSIONS["countries"], layout)
+    start = datetime(2016, 7, 1, tzinfo=timezone.utc)
+    return replay_landings(spark, layout, start, run_dir(spark, "merge-staging"), unit="month")
+
+
+def backfill_fact_month(spark: SparkSession, root: str, year: int = 2016, month: int = 7) -> DataFrame:
+    """Publish the fact, then rebuild the partitions of one file month from
+    the raw records; returns that month's rows."""
+    from starhouse.plans.fact import backfill_month
+
+    layout = layout_for(spark, root)
+    build_fact_arrivals_into(spark, layout)
+    return backfill_month(spark, layout, year, month, run_dir(spark, "backfill-staging"))
+
+
+# ------------------------------------------------------------ analyst access and models
+def query_warehouse_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Register the fact and dimensions as views and run a parameterised
+    statement: arrivals per state name for July 2016."""
+    from starhouse.plans.sql_access import STATE_ARRIVALS_FOR_MONTH, register_views, run_sql
+
+    layout, f = _ctx(spark, root)
+    register_views({"arrivals": f, **dims(spark, layout, "states", "countries", "visa", "ports")})
+    return run_sql(spark, STATE_ARRIVALS_FOR_MONTH, {"year": 2016, "month": 7})
+
+
+def forecast_port_daily_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    from starhouse.plans.learning import forecast_port_daily_arrivals as forecast
+
+    return forecast(_ctx(spark, root)[1])
+
+
+def predict_departure_recorded(spark: SparkSession, root: str) -> DataFrame:
+    from starhouse.plans.learning import predict_departure_recorded as predict
+
+    return predict(_ctx(spark, root)[1])
+
+
+def cluster_cities_by_climate(spark: SparkSession, root: str) -> DataFrame:
+    from starhouse.plans.climate import monthly_profiles
+    from starhouse.plans.learning import cluster_cities_by_climate as cluster
+
+    return cluster(monthly_profiles(_temperature(spark, root)))
