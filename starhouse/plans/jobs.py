@@ -264,15 +264,9 @@ def export_fact_delimited(spark: SparkSession, root: str) -> DataFrame:
     published = build_fact_arrivals_into(spark, layout)
     target = layout.target("arrivals_csv")
     export_delimited(published, target, FACT.partition_by)
-    back = (
-        spark.read.schema(ARRIVALS)
-        .option("header", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("escape", '"')
-        .csv(target)
-    )
+    from starhouse.sources.readers import read_delimited_export
+
+    back = read_delimited_export(spark, target, ARRIVALS)
     return back.select(*FACT_COLUMNS)
 
 

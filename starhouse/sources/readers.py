@@ -16,12 +16,17 @@ from pyspark.sql.types import StructType
 
 from starhouse.spec import Source
 
-# Reader defaults for delimited text: keep every space, treat only an
-# unquoted empty field as NULL.
+# Reader defaults for delimited text: keep every space, and read an
+# unquoted empty field as NULL but a quoted empty field ("") as an empty
+# string. The parser gives NULL for an unquoted empty field by itself; the
+# NULL marker is set to a character that never occurs in text so that an
+# empty string is not turned into NULL as well.
+NEVER_IN_TEXT = "\u0000"
 CSV_DEFAULTS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": NEVER_IN_TEXT,
     "mode": "PERMISSIVE",
 }
 
@@ -85,6 +90,15 @@ def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",", **options:
     return read_source(spark, path, Source("csv", None, {"sep": sep, **options}))
 
 
+def read_delimited_export(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """Read back text written by :func:`starhouse.sources.writers.export_delimited`
+    with a declared schema; NULLs and empty strings stay apart, and
+    partition directories become columns."""
+    opts = _csv_options({"sep": sep, "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd"})
+    df = spark.read.options(**opts).schema(schema).csv(path)
+    return df.select(*[F.col(f"`{n}`") for n in schema.fieldNames()])
+
+
 def read_published(spark: SparkSession, path: str, schema: StructType, partition_by=()) -> DataFrame:
     """Read a published table back with its declared schema.
 
