@@ -91,14 +91,17 @@ def forecast_port_daily_arrivals(
     )
 
 
-def predict_departure_recorded(fact: DataFrame, train_months=(1, 9), score_months=(10, 12)) -> DataFrame:
+def predict_departure_recorded(
+    fact: DataFrame, train_months=(1, 9), score_months=(10, 12), keep=()
+) -> DataFrame:
     """Probability that a departure will be recorded, from a logistic
     regression trained on earlier months and applied to later ones.
 
     Features: visa category, visa class, gender, port, destination state,
     residence and citizenship countries (indexed and one-hot encoded, rare
     values pooled), age band and month. Training and scoring are
-    distributed MLlib stages.
+    distributed MLlib stages. ``keep`` names further fact columns to return
+    beside the score (for example the label, to evaluate the model).
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -135,6 +138,7 @@ def predict_departure_recorded(fact: DataFrame, train_months=(1, 9), score_month
         "port_of_entry",
         "month",
         vector_to_array("probability")[1].alias("p_departure"),
+        *keep,
     )
 
 

@@ -137,13 +137,27 @@ def latest_record_per_cicid(raw: DataFrame) -> DataFrame:
     return d.join(latest, cond, "left_semi")
 
 
-def approx_distinct_travellers_by_port_month(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct travellers (admission numbers) per port and
-    file month, from a HyperLogLog++ sketch per group; every group present
-    gets a row, 0 when it has no valid admission number."""
+def traveller_sketches(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of admission numbers per port and file month.
+
+    Sketches are mergeable (``hll_union_agg``), so a periodic load can
+    union the sketch of a new batch into the stored one instead of
+    rescanning history. Small groups are counted exactly (the sketch keeps
+    a list of hashed values until it fills up); large ones within about
+    ``1.04 / sqrt(2 ** lg_config_k)`` relative standard error.
+    """
     return raw.groupBy(
         trim_spaces("i94port").alias("port_of_entry"), to_int("i94yr").alias("year"), to_int("i94mon").alias("month")
-    ).agg(F.approx_count_distinct(to_bigint("admnum"), rsd).alias("travellers"))
+    ).agg(F.hll_sketch_agg(to_bigint("admnum"), lg_config_k).alias("sketch"))
+
+
+def approx_distinct_travellers_by_port_month(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct travellers (admission numbers) per port and
+    file month; every group present gets a row, 0 when it has no valid
+    admission number."""
+    return traveller_sketches(raw, lg_config_k).select(
+        "port_of_entry", "year", "month", F.hll_sketch_estimate("sketch").cast("bigint").alias("travellers")
+    )
 
 
 def heavy_hitter_ports(raw: DataFrame, threshold: float = 0.01) -> DataFrame:
