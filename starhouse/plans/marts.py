@@ -67,18 +67,14 @@ def top_ports_by_arrivals(fact: DataFrame, n: int = 10) -> DataFrame:
 
 
 def _attach_total(ranked: DataFrame, total: DataFrame) -> DataFrame:
-    # The total is a one-row aggregate; joining on a constant key attaches it
-    # without a cartesian product.
-    r = ranked.withColumn("__one", F.lit(1))
-    t = total.withColumn("__one", F.lit(1))
-    return r.join(F.broadcast(t), "__one").select(
-        F.col("rank").cast("int"), "port_of_entry", "arrivals", share("arrivals", "total").alias("share")
+    # The total is a one-row aggregate, attached as a scalar subquery.
+    return ranked.select(
+        F.col("rank").cast("int"), "port_of_entry", "arrivals", share("arrivals", total.scalar()).alias("share")
     )
 
 
 def _with_grand_total(grouped: DataFrame, count_col: str) -> DataFrame:
-    total = grouped.agg(F.sum(count_col).alias("__total")).withColumn("__one", F.lit(1))
-    return grouped.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one").drop("__one")
+    return grouped.withColumn("__total", grouped.agg(F.sum(count_col)).scalar())
 
 
 def arrivals_by_residence_country(fact: DataFrame, countries: DataFrame) -> DataFrame:

@@ -169,6 +169,5 @@ def heavy_hitter_ports(raw: DataFrame, threshold: float = 0.01) -> DataFrame:
     counts = raw.where(F.col("i94port").isNotNull()).groupBy(trim_spaces("i94port").alias("port_of_entry")).agg(
         F.count(F.lit(1)).alias("est_records")
     )
-    total = counts.agg(F.sum("est_records").alias("__n")).withColumn("__one", F.lit(1))
-    out = counts.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-    return out.where(F.col("est_records") >= F.lit(threshold) * F.col("__n")).select("port_of_entry", "est_records")
+    total = counts.agg(F.sum("est_records")).scalar()
+    return counts.where(F.col("est_records") >= F.lit(threshold) * total).select("port_of_entry", "est_records")
