@@ -1,8 +1,10 @@
-WITH t AS (
-    SELECT TRY_CAST(trunc(admnum) AS BIGINT) AS adm, count(DISTINCT cicid) AS visits,
-           arg_min(TRY_CAST(trunc(i94res) AS INTEGER), (cicid, coalesce(TRY_CAST(trunc(i94res) AS INTEGER), -2147483648))) AS res
+WITH r AS (
+    SELECT TRY_CAST(trunc(admnum) AS BIGINT) AS adm, cicid, TRY_CAST(trunc(i94res) AS INTEGER) AS res
     FROM arrival_records WHERE TRY_CAST(trunc(admnum) AS BIGINT) IS NOT NULL
-    GROUP BY 1
+), t AS (
+    SELECT adm, count(DISTINCT cicid) AS visits,
+           (array_agg(res ORDER BY cicid, res NULLS LAST))[1] AS res
+    FROM r GROUP BY adm
 )
 SELECT t.res AS origin_country, c.country_name, count(*) AS travellers,
        count(*) FILTER (WHERE visits >= 2) AS repeat_travellers,
