@@ -255,15 +255,18 @@ def fact_partition_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_fact_delimited(spark: SparkSession, root: str) -> DataFrame:
-    """Export the published fact as partitioned delimited text and read the
-    export back with the fact's declared schema."""
+    """Export the fact as partitioned delimited text and read the export
+    back with the fact's declared schema. The fact rows come straight from
+    the build plan (conformed against the published dimensions), so the
+    export costs one partitioned write."""
     from starhouse.plans.model import ARRIVALS
     from starhouse.sources.writers import export_delimited
 
     layout = layout_for(spark, root)
-    published = build_fact_arrivals_into(spark, layout)
+    build_table(spark, DIMENSIONS["states"], layout)
+    build_table(spark, DIMENSIONS["countries"], layout)
     target = layout.target("arrivals_csv")
-    export_delimited(published, target, FACT.partition_by)
+    export_delimited(table_rows(spark, FACT, layout), target, FACT.partition_by)
     from starhouse.sources.readers import read_delimited_export
 
     back = read_delimited_export(spark, target, ARRIVALS)
@@ -477,7 +480,7 @@ def incremental_fact_load(spark: SparkSession, root: str) -> DataFrame:
     build_table(spark, DIMENSIONS["states"], layout)
     build_table(spark, DIMENSIONS["countries"], layout)
     start = datetime(2016, 7, 1, tzinfo=timezone.utc)
-    return replay_landings(spark, layout, start, run_dir(spark, "merge-staging"), unit="month")
+    return replay_landings(spark, layout, start, unit="month")
 
 
 def backfill_fact_month(spark: SparkSession, root: str, year: int = 2016, month: int = 7) -> DataFrame:
@@ -487,7 +490,7 @@ def backfill_fact_month(spark: SparkSession, root: str, year: int = 2016, month:
 
     layout = layout_for(spark, root)
     build_fact_arrivals_into(spark, layout)
-    return backfill_month(spark, layout, year, month, run_dir(spark, "backfill-staging"))
+    return backfill_month(spark, layout, year, month)
 
 
 # ------------------------------------------------------------ analyst access and models

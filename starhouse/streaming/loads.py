@@ -57,7 +57,7 @@ def start_fact_stream(
     checkpoint_dir: str,
     fact_path: str,
     dims: Mapping[str, DataFrame],
-    staging_root: str,
+    staging_root: str | None = None,
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -65,14 +65,14 @@ def start_fact_stream(
 
     ``dims`` are the published states and countries. Each micro-batch is
     typed, conformed and deduplicated, then merged into the partitions it
-    touches; the merge is staged under ``staging_root/epoch=<id>`` (one
-    folder per micro-batch) before the touched partitions are replaced.
+    touches in one dynamic partition overwrite (with ``staging_root``, the
+    merge is first written under ``staging_root/epoch=<id>``).
     """
     ensure_table(spark, fact_path, ARRIVALS, FACT_PARTITIONS)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         rows = fact_from_records(batch, dims)
-        merge_into_partitions(spark, fact_path, rows, f"{staging_root}/epoch={epoch_id}")
+        merge_into_partitions(spark, fact_path, rows, f"{staging_root}/epoch={epoch_id}" if staging_root else None)
 
     writer = record_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_dir
@@ -100,7 +100,7 @@ def start_latest_record_stream(
     source_dir: str,
     checkpoint_dir: str,
     table_path: str,
-    staging_root: str,
+    staging_root: str | None = None,
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -114,9 +114,14 @@ def start_latest_record_stream(
         existing = read_published(spark, table_path, LATEST_SCHEMA)
         touched = new.select("bucket").distinct()
         merged = latest_rows(existing.join(touched, "bucket", "left_semi").drop("bucket").unionByName(new.drop("bucket")))
-        staging = f"{staging_root}/epoch={epoch_id}"
-        publish(merged.withColumn("bucket", _bucket()), staging, ["bucket"])
-        write_partitions(read_published(spark, staging, LATEST_SCHEMA), table_path, ["bucket"])
+        merged = merged.withColumn("bucket", _bucket())
+        if staging_root:
+            staging = f"{staging_root}/epoch={epoch_id}"
+            publish(merged, staging, ["bucket"])
+            merged = read_published(spark, staging, LATEST_SCHEMA)
+        # One dynamic partition overwrite of the touched buckets; the old
+        # files are swapped out only after every task has read them.
+        write_partitions(merged, table_path, ["bucket"])
 
     writer = record_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_dir

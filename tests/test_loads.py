@@ -29,7 +29,7 @@ def _layout(spark, data_dir, scratch):
 def test_replayed_landings_equal_full_build(spark, data_dir, scratch):
     layout = _layout(spark, data_dir, scratch)
     start = dt.datetime(2016, 7, 1, tzinfo=dt.timezone.utc)
-    got = replay_landings(spark, layout, start, os.path.join(scratch, "stage"), unit="month")
+    got = replay_landings(spark, layout, start, unit="month")
     same_rows(got, jobs.fact(spark, layout))
 
 
@@ -43,7 +43,7 @@ def test_backfill_replaces_one_month_only(spark, data_dir, scratch):
     # A stale row in July that the rebuild must drop.
     stale = spark.createDataFrame([(999999, None, None, "ZZ", None, None, "ZZ", None, None, None, None, "STALE", 2016, 7)], ARRIVALS)
     stale.write.mode("append").partitionBy("port_of_entry", "year", "month").parquet(target)
-    got = backfill_month(spark, layout, 2016, 7, os.path.join(scratch, "stage"))
+    got = backfill_month(spark, layout, 2016, 7)
     want = jobs.fact(spark, layout).where((F.col("year") == 2016) & (F.col("month") == 7))
     same_rows(got, want)
     assert sorted(os.listdir(june)) == june_files
@@ -63,7 +63,7 @@ def test_fact_stream_survives_restart(spark, data_dir, scratch):
     raw, src = _landing_files(spark, data_dir, scratch)
     fact_path, ck = os.path.join(scratch, "fact"), os.path.join(scratch, "ck")
     for _ in range(2):  # the second run finds nothing new and changes nothing
-        start_fact_stream(spark, src, ck, fact_path, dims, os.path.join(scratch, "stage"), files_per_trigger=2).awaitTermination()
+        start_fact_stream(spark, src, ck, fact_path, dims, files_per_trigger=2).awaitTermination()
     same_rows(read_published(spark, fact_path, ARRIVALS), fact_from_records(raw, dims))
 
 
