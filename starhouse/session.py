@@ -30,6 +30,10 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "sta
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        # Small local data: let adaptive coalescing keep more, smaller
+        # partitions, so a partitioned write with thousands of output
+        # directories is spread over all cores instead of one task.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
