@@ -2,7 +2,7 @@
 delimited text out."""
 
 from starhouse.sources.readers import read_published, read_source, scan_csv_inferred
-from starhouse.sources.writers import export_delimited, publish, write_partitions
+from starhouse.sources.writers import export_delimited, publish, write_by_format, write_partitions
 
 __all__ = [
     "export_delimited",
@@ -10,5 +10,6 @@ __all__ = [
     "read_published",
     "read_source",
     "scan_csv_inferred",
+    "write_by_format",
     "write_partitions",
 ]

@@ -72,3 +72,15 @@ def export_delimited(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def write_by_format(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str] = (), sep: str = ",") -> None:
+    """Write a target in its declared format and layout, replacing it:
+    ``parquet``, or ``csv``/``text`` for delimited text with a header.
+    Any other format is an error rather than a silent no-op."""
+    if fmt == "parquet":
+        publish(df, path, partition_by)
+    elif fmt in ("csv", "text"):
+        export_delimited(df, path, partition_by, sep)
+    else:
+        raise ValueError(f"unknown output format {fmt!r}; expected parquet, csv or text")

@@ -82,3 +82,21 @@ def test_delimited_export_round_trip(spark, scratch):
     export_delimited(df, out, FACT_PARTITIONS)
     back = read_delimited_export(spark, out, ARRIVALS)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_write_by_format(spark, scratch):
+    import pytest
+
+    from starhouse.sources.writers import write_by_format
+
+    df = spark.createDataFrame([(1, "a")], "v int, s string")
+    write_by_format(df, os.path.join(scratch, "p"), "parquet")
+    write_by_format(df, os.path.join(scratch, "c"), "csv", sep=";")
+    assert spark.read.parquet(os.path.join(scratch, "p")).collect() == [(1, "a")]
+    assert open([os.path.join(scratch, "c", f) for f in os.listdir(os.path.join(scratch, "c")) if f.endswith(".csv")][0]).read().startswith("v;s")
+    with pytest.raises(ValueError):
+        write_by_format(df, os.path.join(scratch, "x"), "orc")
+    with pytest.raises(ValueError):
+        from starhouse.spec import Source
+
+        Source("orc")
