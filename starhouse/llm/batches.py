@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 # Space and the control characters from tab to carriage return.
 ASCII_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])

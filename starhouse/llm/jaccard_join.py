@@ -34,6 +34,8 @@ from starhouse.operators.components import connected_components
 # more than so many of them (8 bytes each in every task).
 FREQUENT_DOCUMENTS = 48
 FREQUENT_TOKENS = 1_000_000
+# Tokens that a task counts at a time.
+COUNTED_TOKENS = 1_000_000
 # Nodes of a family that are compared in one task at a time.
 BLOCK_NODES = 400
 # Slots beyond those in which linked nodes can differ.
@@ -106,15 +108,24 @@ def combination_keys(tokens: np.ndarray, frequent: np.ndarray, threshold: float)
 
 
 def _frequent_tokens(docs: DataFrame, width: int) -> np.ndarray:
-    """Shingles of the frequent class, sorted. Each task counts in blocks of
-    documents and reports what occurs three times or more in a block."""
+    """Shingles of the frequent class, sorted. Each task counts a block of
+    documents at a time and reports what occurs three times or more in it."""
+
+    def often(tokens):
+        tokens, counts = np.unique(np.concatenate(tokens), return_counts=True)
+        found = counts >= 3
+        return pa.record_batch([pa.array(tokens[found].view(np.int64)), pa.array(counts[found])], ["token", "n"])
 
     def count(batches):
+        held = []
         for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column(0), 8 << 20):
-                tokens, counts = np.unique(shingle_sets(data, offsets, width)[0], return_counts=True)
-                often = counts >= 3
-                yield pa.record_batch([pa.array(tokens[often].view(np.int64)), pa.array(counts[often])], ["token", "n"])
+            for _, _, data, offsets in text_blocks(batch.column(0)):
+                held.append(shingle_sets(data, offsets, width)[0])
+                if sum(map(len, held)) >= COUNTED_TOKENS:
+                    yield often(held)
+                    held = []
+        if held:
+            yield often(held)
 
     counted = docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     top = counted.where(F.col("n") >= FREQUENT_DOCUMENTS).orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS)
