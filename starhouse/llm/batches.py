@@ -90,9 +90,16 @@ class SegmentCache(dict):
         self.compute, self.size, self.old = compute, size, {}
 
     def fill(self, segments: set[str], compute_all) -> None:
-        """Compute what isn't cached of ``segments`` in one call."""
-        new = [s for s in segments.difference(self) if s not in self.old]
-        self.old |= zip(new, compute_all(new))
+        """Make ``segments`` present; what isn't known is computed at once."""
+        new = segments.difference(self)
+        if len(self) + len(new) > self.size:
+            self.old = dict(self)
+            self.clear()
+            new = segments
+        known = {s: self.old[s] for s in new if s in self.old}
+        new = [s for s in new if s not in known]
+        self.update(known)
+        self.update(zip(new, compute_all(new)))
 
     def __missing__(self, segment: str):
         value = self.old.get(segment)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 from pyspark import SparkFiles
@@ -10,13 +11,18 @@ from tokenizers import Tokenizer
 
 from starhouse.llm.batches import SegmentCache
 
-_MARK = "\x01"
+# Letters, and after them ASCII marks but the apostrophe of contractions.
+_LETTERS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+# Byte-level tokenizers show each byte as a printable character: itself if it
+# is one in Latin-1, else the next one from U+0100 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = {byte: 0x100 + n for n, byte in enumerate(_HIDDEN)}
 
 
 class WordTokenizer:
     """Encodes as a tokenizer file does, without special tokens around a
-    text. The tokenizer has to treat words between spaces one by one and to
-    drop the spaces (byte-pair encoding with word ends), so words that recur
+    text. The tokenizer has to treat words between spaces or line breaks one by
+    one and to drop those (byte-pair encoding with word ends), so words that recur
     are encoded once."""
 
     def __init__(self, file: str, ordinary_specials: bool = False):
@@ -24,29 +30,38 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(file)
         # The names of special tokens in a text are then ordinary text.
         self.tokenizer.encode_special_tokens = ordinary_specials
-        self.mark = self._ids(_MARK)
-        self.words = SegmentCache(lambda w: np.array(self._ids(w), np.uint32).tobytes(), 200_000)
+        self.words = SegmentCache(self._word, 400_000)
+        self.cores = SegmentCache(self._core, 200_000)
+        # Whether the file folds case and shows bytes as the usual characters to its model.
+        self.direct = True
+        probes = ["Aa", "straße", "ÉTÉ", "ñandú", "Übergrößenträger", "Œuvres", "End.", "a##"]
+        self.direct = all(self._word(w) == np.array(self._ids(w), np.uint32).tobytes() for w in probes)
+        self.cores.clear()
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_all(self, words: list[str]) -> list[bytes]:
-        """Encode many words in one text, with a mark after each."""
-        found = []
-        for at in range(0, len(words), 5000):
-            part = words[at : at + 5000]
-            ids = np.array(self._ids("".join([f"{w} {_MARK} " for w in part])), np.uint32)
-            ends = np.flatnonzero(ids == self.mark[0])
-            if len(self.mark) != 1 or len(ends) != len(part):  # a word holds the mark itself
-                found += [np.array(self._ids(w), np.uint32).tobytes() for w in part]
-            else:
-                found += [ids[a:b].tobytes() for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist())]
-        return found
+    def _word(self, word: str) -> bytes:
+        """One word; plain letters go straight to the model's merges."""
+        found = self.direct and _LETTERS.fullmatch(word)
+        if found:
+            core, marks = found.groups()
+            lowered = core.lower()
+            if lowered.isalpha() and max(lowered) < "\u0250":
+                return self.cores[lowered] + (self.cores[marks] if marks else b"")
+        return np.array(self._ids(word), np.uint32).tobytes()
+
+    def _core(self, core: str) -> bytes:
+        """A lower-case word, or a run of marks."""
+        if not core[0].isalpha():
+            return np.array(self._ids(core), np.uint32).tobytes()
+        shown = core if core.isascii() else core.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(shown)], np.uint32).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for a missing one."""
-        split = [t.split(" ") if t else [] for t in texts]
-        self.words.fill(set().union(*split), self._encode_all)
+        split = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
+        self.words.fill(set().union(*split), lambda new: map(self._word, new))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32) for words in split]
 
 
