@@ -89,8 +89,8 @@ def write_archive(
         where, target = _file(path)
         out = None
         for batch in batches:
-            for row in range(0, len(batch), 500):
-                rows = batch.slice(row, 500)
+            for row in range(0, len(batch), 1000):
+                rows = batch.slice(row, 1000)
                 packed, counts = [], []
                 for ids in tokenizer.encode(rows.column(1).to_pylist()):
                     packed.append(compressor.compress(np.append(ids, np.uint32(end_id)).astype(kind).tobytes()))

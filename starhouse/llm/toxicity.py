@@ -10,6 +10,7 @@ probabilities agree with their labels; the sentence scores come with it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,27 +64,28 @@ def fit_sentences(texts: list[str], labels: np.ndarray, min_documents: int = 5,
     """Fit the sentence model to document labels. Words enter it if they
     occur in ``min_documents`` texts and their presence goes with the label
     beyond chance (chi-square over 15)."""
-    sentences = [[features(s) for s in _SENTENCE.findall(t.lower())] for t in texts]
-    seen: dict[str, list[int]] = {}
-    for doc, parts in enumerate(sentences):
-        for word in set().union(*parts):
-            seen.setdefault(word, []).append(doc)
     total, toxic = len(texts), float(labels.sum())
+    seen, seen_toxic = Counter(), Counter()
+    for text, label in zip(texts, labels):
+        found = features(text.lower())
+        seen.update(found)
+        if label:
+            seen_toxic.update(found)
     words = []
-    for word, docs in seen.items():
-        n = len(docs)
-        if n >= min_documents and 0 < toxic < total and n < total:
-            a = labels[docs].sum()
+    for word, n in seen.items():
+        if min_documents <= n < total and 0 < toxic < total:
+            a = seen_toxic[word]
             chi = total * (a * (total - toxic - n + a) - (n - a) * (toxic - a)) ** 2 / (toxic * (total - toxic) * n * (total - n))
             if chi > 15:
                 words.append(word)
+    del seen, seen_toxic
     if not words:
         return SentenceModel({}, 0.0)
     ids = {w: i for i, w in enumerate(sorted(words))}
     rows, cols, owner = [], [], []
-    for doc, parts in enumerate(sentences):
-        for part in parts:
-            if known := part & ids.keys():
+    for doc, text in enumerate(texts):
+        for sentence in _SENTENCE.findall(text.lower()):
+            if known := features(sentence) & ids.keys():
                 rows += [len(owner)] * len(known)
                 cols += [ids[w] for w in known]
                 owner.append(doc)
@@ -104,7 +106,7 @@ def fit_sentences(texts: list[str], labels: np.ndarray, min_documents: int = 5,
 
 def toxic_documents(
     documents: DataFrame, examples: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-    label_column: str = "toxic", sample_rows: int = 8000, threshold: float = 0.7,
+    label_column: str = "toxic", sample_rows: int = 5000, threshold: float = 0.7,
 ) -> DataFrame:
     """The toxicity of every text in ``documents``, learned from about
     ``sample_rows`` of the ``labels`` whose documents are in ``examples``.

@@ -30,8 +30,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(file)
         # The names of special tokens in a text are then ordinary text.
         self.tokenizer.encode_special_tokens = ordinary_specials
-        self.words = SegmentCache(self._word, 400_000)
-        self.cores = SegmentCache(self._core, 200_000)
+        self.words = SegmentCache(self._word, 600_000)
+        self.cores = SegmentCache(self._core, 300_000)
         # Whether the file folds case and shows bytes as the usual characters to its model.
         self.direct = True
         probes = ["Aa", "straße", "ÉTÉ", "ñandú", "Übergrößenträger", "Œuvres", "End.", "a##"]
