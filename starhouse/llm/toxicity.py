@@ -63,7 +63,7 @@ def noisy_or(probabilities) -> float:
 def fit_sentences(texts: list[str], labels: np.ndarray, min_documents: int = 5, rounds: int = 600) -> SentenceModel:
     """Fit the sentence model to document labels. Words enter it if they
     occur in ``min_documents`` texts and their presence goes with the label
-    beyond chance (chi-square over 15)."""
+    beyond chance (chi-square over 30)."""
     total, toxic = len(texts), float(labels.sum())
     seen, seen_toxic = Counter(), Counter()
     for text, label in zip(texts, labels):
@@ -76,7 +76,7 @@ def fit_sentences(texts: list[str], labels: np.ndarray, min_documents: int = 5,
         if min_documents <= n < total and 0 < toxic < total:
             a = seen_toxic[word]
             chi = total * (a * (total - toxic - n + a) - (n - a) * (toxic - a)) ** 2 / (toxic * (total - toxic) * n * (total - n))
-            if chi > 15:
+            if chi > 30:
                 words.append(word)
     del seen, seen_toxic
     if not words:
