@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.corpus import saved
+from starhouse.llm.corpus import saved, small
 from starhouse.llm.decontamination import contaminated_documents
 from starhouse.llm.jaccard_join import similar_documents
 from starhouse.llm.piece_codec import encoded_documents
@@ -21,8 +21,9 @@ from starhouse.llm.toxicity import toxic_documents
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``rejected``."""
-    return docs.join(rejected.select(F.col("doc_id").alias("rejected_id")), F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    """``docs`` but for the ids in ``rejected``; rows without an id stay."""
+    ids = small(saved(rejected.select(F.col("doc_id").alias("rejected_id")), "rejected"))
+    return docs.join(ids, F.col("doc_id") == F.col("rejected_id"), "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from starhouse.session import run_dir
 
+# Some 40 MB at most.
+BROADCAST_ROWS = 1_000_000
+
 
 def column(name: str) -> Column:
     """A column by its exact name, dots and spaces included."""
@@ -22,6 +25,12 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(table: DataFrame) -> DataFrame:
+    """A saved table of a few numbers a row, for a join: broadcast within
+    ``BROADCAST_ROWS``, beyond it joined by shuffle."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def hash_sample(df: DataFrame, keys: list[Column], rows: int) -> DataFrame:
     """About ``rows`` rows of ``df``, all of them if it has fewer: those
     whose keys hash below a threshold, so the same rows each time."""

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.batches import ASCII_LOWER, ASCII_SPACE, mix, span_hashes, text_blocks, word_spans
-from starhouse.llm.corpus import column, saved
+from starhouse.llm.corpus import column, saved, small
 from starhouse.operators.components import connected_components
 
 # The frequent class: shingles counted in at least so many documents, and no
@@ -37,11 +37,7 @@ FREQUENT_TOKENS = 1_000_000
 # Tokens that a task counts at a time.
 COUNTED_TOKENS = 1_000_000
 # Nodes of a family that are compared in one task at a time.
-BLOCK_NODES = 400
-# Slots beyond those in which linked nodes can differ.
-SPARE_SLOTS = 2
-# Up to so many rows, a table of two integers is broadcast (16 MB).
-BROADCAST_ROWS = 1_000_000
+BLOCK_NODES = 1000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,15 +62,20 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return tokens[keep], np.concatenate([[0], np.cumsum(keep)])[begin]
 
 
-def _bands(threshold: float, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Largest set size of each size band, and the number of slots there. A
-    linked pair belongs to the band of its smaller set, whose partner
-    differs in at most (1 - threshold) / threshold of its size."""
+def _bands(threshold: float, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Largest set size of each size band, the number of slots there, and how
+    many slots are equal at least. A linked pair belongs to the band of its
+    smaller set, whose partner differs in at most (1 - threshold) / threshold
+    of its size. The lower the threshold, the fewer tokens a slot has, and
+    narrow bands and some more equal slots make up for slots left empty."""
+    step = min(1.4, max(1.1, threshold / (1 - threshold + 1e-9) / 3.4))
     tops = [1]
     while tops[-1] < largest:
-        tops.append(max(tops[-1] + 1, int(tops[-1] * 1.4)))
+        tops.append(max(tops[-1] + 1, int(tops[-1] * step)))
     tops = np.array(tops)
-    return tops, np.floor(tops * (1 - threshold) / threshold + 1e-9).astype(np.int64) + 1 + SPARE_SLOTS
+    differing = np.floor(tops * (1 - threshold) / threshold + 1e-9).astype(np.int64)
+    equal = 1 + np.maximum(2, np.ceil(0.12 * differing).astype(np.int64) if threshold < 0.88 else 2)
+    return tops, differing + equal, equal
 
 
 def _slot_keys(tokens: np.ndarray, slots: int, salt: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,16 +93,16 @@ def combination_keys(tokens: np.ndarray, frequent: np.ndarray, threshold: float)
     n = len(tokens)
     if not n:
         return np.zeros(0, np.uint64)
-    tops, slots = _bands(threshold, n)
+    tops, slots, equal = _bands(threshold, n)
     rare, keys = tokens[~frequent], []
     for band in range(int(np.searchsorted(tops, int(np.ceil(threshold * n - 1e-9)))), int(np.searchsorted(tops, n)) + 1):
         count = int(slots[band])
         filled, found = _slot_keys(rare, count, 0)
         keys.append(found)
-        if count - len(filled) > SPARE_SLOTS:  # the equal slots may all be empty ones
+        if count - len(filled) >= equal[band]:  # the equal slots may all be empty ones
             filled, found = _slot_keys(tokens, count, 1)
             keys.append(found)
-            if count - len(filled) > SPARE_SLOTS:
+            if count - len(filled) >= equal[band]:
                 empty = np.setdiff1d(np.arange(count, dtype=np.uint64), filled)
                 keys.append(mix(empty + np.uint64(count * 4 + 2 << 20)))
     return np.concatenate(keys)
@@ -169,17 +170,11 @@ def _nodes(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     return keyed.mapInArrow(index, f"doc_id {kind}, text_key long, n_shingles long, node long, keys array<long>")
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """``df`` (a saved table) for a join: broadcast within the bound, else
-    joined by shuffle."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _families(nodes: DataFrame) -> DataFrame:
     """``(node, family)`` of nodes that share a key with another node."""
     keys = nodes.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key", "low")
-    pairs = keys.join(_small(saved(shared, "shared-keys")), "key").where("node > low").select("node", "low").distinct()
+    pairs = keys.join(small(saved(shared, "shared-keys")), "key").where("node > low").select("node", "low").distinct()
     return connected_components(pairs).withColumnRenamed("component", "family")
 
 
@@ -235,7 +230,7 @@ def _links(docs: DataFrame, nodes: DataFrame, width: int, threshold: float) -> D
         "node", "family", "copies", F.col("one.doc_id").alias("owner_id"), F.col("one.text_key").alias("text_key"),
         F.ceil(F.col("members") / BLOCK_NODES).cast("int").alias("blocks"),
     )
-    members = _small(saved(members, "family-members"))
+    members = small(saved(members, "family-members"))
     texts = docs.withColumn("text_key", F.xxhash64("text")).join(members, "text_key").where(F.col("doc_id").eqNullSafe(F.col("owner_id")))
 
     def sets(batches):
