@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from starhouse.session import run_dir
 
-# Some 40 MB at most.
-BROADCAST_ROWS = 1_000_000
+# Some 100 MB in each executor at most.
+BROADCAST_ROWS = 2_000_000
 
 
 def column(name: str) -> Column:

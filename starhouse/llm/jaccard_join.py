@@ -74,7 +74,8 @@ def _bands(threshold: float, largest: int) -> tuple[np.ndarray, np.ndarray, np.n
         tops.append(max(tops[-1] + 1, int(tops[-1] * step)))
     tops = np.array(tops)
     differing = np.floor(tops * (1 - threshold) / threshold + 1e-9).astype(np.int64)
-    equal = 1 + np.maximum(2, np.ceil(0.12 * differing).astype(np.int64) if threshold < 0.88 else 2)
+    spare = 0.12 if threshold < 0.88 else 0.0
+    equal = 1 + np.maximum(2, np.ceil(spare * differing).astype(np.int64))
     return tops, differing + equal, equal
 
 
