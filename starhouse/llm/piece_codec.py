@@ -146,6 +146,13 @@ class PieceCodec:
         return text[1:] if text[:1] == " " and len(ids) and self.pieces[ids[0]].startswith(SPACE) else text
 
 
+    def forget(self) -> None:
+        """Free the results kept for recurring words."""
+        for cache in (self.words, self.parts):
+            cache.clear()
+            cache.old = {}
+
+
 _codecs: dict[str, PieceCodec] = {}
 
 
@@ -173,6 +180,7 @@ def encoded_documents(documents: DataFrame, model_file: str, id_column: str = "d
                 ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 yield pa.record_batch([part.column(0), lists, pa.array([codec.decode(x) for x in ids], pa.string())], ["doc_id", "ids", "decoded"])
+        codec.forget()  # the worker lives on for other tasks
 
     docs = documents.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
     return docs.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")
