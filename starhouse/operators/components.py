@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _rewired(edges: DataFrame) -> bool:
+    """Whether every component is a star: a node with a link down has no
+    other link."""
+    ends = F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("down")), F.struct(F.col("v").alias("node"), F.lit(0).alias("down")))
+    nodes = edges.select(F.inline(ends)).groupBy("node").agg(F.max("down").alias("down"), F.count(F.lit(1)).alias("links"))
+    return nodes.where("down = 1 and links > 1").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Components of the undirected graph whose links are the rows of the
     first two columns of ``links`` (one type, comparable, NULL ends
@@ -22,17 +30,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = (F.col(f"`{c}`") for c in links.columns[:2])
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct().checkpoint()
-    seen = None
-    while True:
+    while not _rewired(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
         large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         low = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(low, "u").where("v > low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         edges = small.unionByName(low.select("u", F.col("low").alias("v"))).distinct().checkpoint()
-        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == seen:
-            break
-        seen = state
     centres = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(centres)
