@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions import as_text
-from starhouse.operators.joins import bounded_broadcast
 from starhouse.operators.transforms import quoted
 from starhouse.spec import ForeignKey
 
@@ -82,7 +81,7 @@ def orphan_values(fact: DataFrame, keys: Sequence[ForeignKey], dims: Mapping[str
         [(k.column, k.dim_table) for k in keys], "fact_column string, dim_table string"
     )
     counted = counted.join(F.broadcast(key_dims), "fact_column")
-    dim_keys = bounded_broadcast(_stacked_dim_keys(keys, dims))
+    dim_keys = _stacked_dim_keys(keys, dims)
     cond = (
         (F.col("fact_column") == F.col("dim_fact_column"))
         & (F.col("dim_table") == F.col("dim_dim_table"))

@@ -1,10 +1,9 @@
 """Key joins between facts and dimensions.
 
 All joins are single-column equi-joins with plain ``=``, so NULL never
-matches. Only the key column of a dimension is shipped. A dimension is
-broadcast only after its row count has been checked against a bound;
-beyond it Spark plans a shuffle join (and adaptive execution can still pick
-a broadcast at run time from measured sizes).
+matches. Only the key column of a dimension is shipped. Whether it is
+broadcast is left to Spark, which compares its size in bytes with
+``spark.sql.autoBroadcastJoinThreshold``, again at run time.
 """
 
 from __future__ import annotations
@@ -14,17 +13,6 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.transforms import quoted
 
-# Dimension key sets up to this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else
-    ``df`` unchanged. The check reads at most ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def dimension_keys(dim: DataFrame, dim_column: str, alias: str = "__key") -> DataFrame:
     """The non-NULL key values of a dimension column, one column named
@@ -32,21 +20,17 @@ def dimension_keys(dim: DataFrame, dim_column: str, alias: str = "__key") -> Dat
     return dim.select(quoted(dim_column).alias(alias)).where(F.col(alias).isNotNull())
 
 
-def semi_join_conform(
-    fact: DataFrame, column: str, dim: DataFrame, dim_column: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def semi_join_conform(fact: DataFrame, column: str, dim: DataFrame, dim_column: str) -> DataFrame:
     """Fact rows whose ``column`` equals some ``dim_column`` value. Adds no
     columns and never multiplies rows, even when dimension keys repeat."""
-    keys = bounded_broadcast(dimension_keys(dim, dim_column), max_broadcast_rows)
+    keys = dimension_keys(dim, dim_column)
     return fact.join(keys, quoted(column) == F.col("__key"), "left_semi")
 
 
-def semi_join_multi_role(
-    fact: DataFrame, columns: list[str], dim: DataFrame, dim_column: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def semi_join_multi_role(fact: DataFrame, columns: list[str], dim: DataFrame, dim_column: str) -> DataFrame:
     """Check several fact columns (for example residence and citizenship)
     against one dimension; a row is kept only when every column matches."""
-    keys = bounded_broadcast(dimension_keys(dim, dim_column), max_broadcast_rows)
+    keys = dimension_keys(dim, dim_column)
     out = fact
     for i, c in enumerate(columns):
         role = keys.select(F.col("__key").alias(f"__key{i}"))
@@ -54,18 +38,14 @@ def semi_join_multi_role(
     return out
 
 
-def anti_join_rows(
-    fact: DataFrame, column: str, dim: DataFrame, dim_column: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def anti_join_rows(fact: DataFrame, column: str, dim: DataFrame, dim_column: str) -> DataFrame:
     """Fact rows whose ``column`` equals no ``dim_column`` value; a NULL
     fact value is always kept."""
-    keys = bounded_broadcast(dimension_keys(dim, dim_column), max_broadcast_rows)
+    keys = dimension_keys(dim, dim_column)
     return fact.join(keys, quoted(column) == F.col("__key"), "left_anti")
 
 
-def anti_join_orphans(
-    fact: DataFrame, column: str, dim: DataFrame, dim_column: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def anti_join_orphans(fact: DataFrame, column: str, dim: DataFrame, dim_column: str) -> DataFrame:
     """Distinct fact values missing from the dimension, NULL included."""
     values = fact.select(quoted(column)).distinct()
-    return anti_join_rows(values, column, dim, dim_column, max_broadcast_rows)
+    return anti_join_rows(values, column, dim, dim_column)

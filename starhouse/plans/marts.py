@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions import share
-from starhouse.operators.joins import bounded_broadcast
 
 
 def _n() -> F.Column:
@@ -37,8 +36,8 @@ def arrivals_by_state_visa_month(fact: DataFrame, states: DataFrame, visa: DataF
     over groups; a repeated dimension code still repeats the group's count.
     """
     grouped = fact.groupBy("state", "visa_category", "year", "month").agg(_n().alias("arrivals"))
-    st = bounded_broadcast(states.select(F.col("state_code"), F.col("state_name")))
-    vi = bounded_broadcast(visa.select(F.col("code"), F.col("visa")))
+    st = states.select("state_code", "state_name")
+    vi = visa.select("code", "visa")
     joined = grouped.join(st, grouped.state == st.state_code, "inner").join(vi, grouped.visa_category == vi.code, "left")
     return joined.groupBy("state_name", "visa", "year", "month").agg(F.sum("arrivals").cast("bigint").alias("arrivals"))
 

@@ -3,6 +3,7 @@ scratch locations under the cluster's shared checkpoint folder."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -45,11 +46,14 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "sta
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the
-    context's checkpoint folder). Only when neither is set, as in local
-    tests, a fresh temporary folder is created and registered."""
+    context's checkpoint folder). When neither is set, a local session gets a
+    fresh temporary folder; on a cluster, whose machines would each see a
+    folder of their own, that is an error."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="starhouse-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")

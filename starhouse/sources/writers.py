@@ -3,7 +3,8 @@
 Every write fully replaces its target (``mode("overwrite")`` with static
 partition overwrite, so a session setting cannot leave stale partitions
 behind), except :func:`write_partitions`, which replaces exactly the
-partitions present in the data it is given.
+partitions present in the data it is given, and :func:`append_partitions`,
+which only adds files.
 
 Plain Parquet overwrite is not atomic: a reader that lists the target while
 a write runs can see it empty or partly written, and a failed write leaves
@@ -50,6 +51,11 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     )
 
 
+def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add rows to a partitioned table as new files."""
+    _layout(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def export_delimited(df: DataFrame, path: str, partition_by: Sequence[str] = (), sep: str = ",") -> None:
     """Write delimited text with a header row, replacing the target.
 

@@ -1,12 +1,10 @@
 """Stream jobs over landing files of raw arrival records.
 
 * :func:`start_fact_stream` conforms each micro-batch and merges it into the
-  partitioned fact (only touched partitions are rewritten; rows already
-  present are not added again), so the fact equals a full rebuild once all
+  partitioned fact (only rows that it doesn't hold are appended), so the fact equals a full rebuild once all
   records are consumed, whatever the batch boundaries or restarts.
-* :func:`start_latest_record_stream` keeps, per record id, the most recently
-  landed rows in a table bucketed by record id; a micro-batch rewrites only
-  the buckets it touches.
+* :func:`start_latest_record_stream` appends the latest version of each
+  record id in a micro-batch; :func:`read_latest` gives the latest of all.
 * :func:`start_port_day_count_stream` keeps running counts of distinct
   records per port and arrival day in Spark's state store (no watermark,
   so late records still update their day) and republishes the counts after
@@ -20,17 +18,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from starhouse.functions import sas_days_to_date, trim_spaces
 from starhouse.plans.fact import fact_from_records, merge_into_partitions
 from starhouse.plans.model import ARRIVAL_RECORDS, ARRIVALS, FACT_PARTITIONS
 from starhouse.sources.readers import read_published
-from starhouse.sources.writers import publish, write_partitions
-
-# Buckets of the keyed latest-record table.
-LATEST_BUCKETS = 64
+from starhouse.sources.writers import publish
 
 
 def record_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -47,7 +41,9 @@ def ensure_table(spark: SparkSession, path: str, schema, partition_by) -> None:
     """Create an empty partitioned table at ``path`` when none exists."""
     try:
         spark.read.schema(schema).parquet(path).limit(0).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         publish(spark.createDataFrame([], schema), path, partition_by)
 
 
@@ -57,22 +53,20 @@ def start_fact_stream(
     checkpoint_dir: str,
     fact_path: str,
     dims: Mapping[str, DataFrame],
-    staging_root: str | None = None,
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Continuously conform landing records into the partitioned fact.
 
     ``dims`` are the published states and countries. Each micro-batch is
-    typed, conformed and deduplicated, then merged into the partitions it
-    touches in one dynamic partition overwrite (with ``staging_root``, the
-    merge is first written under ``staging_root/epoch=<id>``).
+    typed, conformed and deduplicated; rows that the fact doesn't hold are
+    appended, so a batch that is replayed after a failure adds nothing twice.
     """
     ensure_table(spark, fact_path, ARRIVALS, FACT_PARTITIONS)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         rows = fact_from_records(batch, dims)
-        merge_into_partitions(spark, fact_path, rows, f"{staging_root}/epoch={epoch_id}" if staging_root else None)
+        merge_into_partitions(spark, fact_path, rows)
 
     writer = record_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_dir
@@ -81,18 +75,10 @@ def start_fact_stream(
     return writer.start()
 
 
-def _bucket(c: str = "cicid") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(LATEST_BUCKETS)).cast("int")
-
-
 def latest_rows(df: DataFrame) -> DataFrame:
     """Distinct rows with the greatest ``landed_at`` of their record id."""
-    d = df.dropDuplicates()
-    latest = d.groupBy(F.col("cicid").alias("__id")).agg(F.max("landed_at").alias("__latest"))
-    return d.join(latest, (d.cicid == F.col("__id")) & (d.landed_at == F.col("__latest")), "left_semi")
-
-
-LATEST_SCHEMA = StructType(ARRIVAL_RECORDS.fields + [StructField("bucket", IntegerType(), True)])
+    latest = df.select(F.col("cicid").alias("__id"), F.col("landed_at").alias("__at")).groupBy("__id").agg(F.max("__at").alias("__latest"))
+    return df.join(latest, (F.col("cicid") == F.col("__id")) & (F.col("landed_at") == F.col("__latest")), "left_semi").distinct()
 
 
 def start_latest_record_stream(
@@ -100,28 +86,18 @@ def start_latest_record_stream(
     source_dir: str,
     checkpoint_dir: str,
     table_path: str,
-    staging_root: str | None = None,
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge each micro-batch into a table keyed by record id, keeping per
-    id only the rows of its latest landing. A later landing replaces an
-    earlier one whatever order the files are read in."""
-    ensure_table(spark, table_path, LATEST_SCHEMA, ["bucket"])
+    """Append to ``table_path``, for each record id of a micro-batch, the rows
+    of its latest landing there. Read the table with :func:`read_latest`: a
+    later landing then replaces an earlier one whatever order the files came
+    in, and rows of a replayed batch count once. :func:`compact_latest` writes
+    a table without the replaced versions."""
+    ensure_table(spark, table_path, ARRIVAL_RECORDS, [])
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        new = latest_rows(batch).withColumn("bucket", _bucket())
-        existing = read_published(spark, table_path, LATEST_SCHEMA)
-        touched = new.select("bucket").distinct()
-        merged = latest_rows(existing.join(touched, "bucket", "left_semi").drop("bucket").unionByName(new.drop("bucket")))
-        merged = merged.withColumn("bucket", _bucket())
-        if staging_root:
-            staging = f"{staging_root}/epoch={epoch_id}"
-            publish(merged, staging, ["bucket"])
-            merged = read_published(spark, staging, LATEST_SCHEMA)
-        # One dynamic partition overwrite of the touched buckets; the old
-        # files are swapped out only after every task has read them.
-        write_partitions(merged, table_path, ["bucket"])
+        latest_rows(batch).write.mode("append").parquet(table_path)
 
     writer = record_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_dir
@@ -131,15 +107,29 @@ def start_latest_record_stream(
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_published(spark, table_path, LATEST_SCHEMA).drop("bucket")
+    """The rows of the latest landing of each record id."""
+    return latest_rows(read_published(spark, table_path, ARRIVAL_RECORDS))
+
+
+def compact_latest(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write the latest versions alone to a new table."""
+    publish(read_latest(spark, table_path), new_path)
 
 
 def port_day_counts(records: DataFrame) -> DataFrame:
     """Distinct records per port and arrival day (works on a batch or a
-    stream)."""
-    return records.dropDuplicates().groupBy(
-        trim_spaces("i94port").alias("port_of_entry"), sas_days_to_date("arrdate").alias("arrival_date")
-    ).agg(F.count(F.lit(1)).alias("arrivals"))
+    stream). Records are told apart by 128 bits of hashes, which is all that a
+    stream has to remember of them."""
+    columns = [F.col(f"`{c}`") for c in records.columns]
+    # A hash skips NULLs, so where they are is hashed as well.
+    missing = F.concat(*[F.isnull(c).cast("int").cast("string") for c in columns])
+    keyed = records.select(
+        trim_spaces("i94port").alias("port_of_entry"),
+        sas_days_to_date("arrdate").alias("arrival_date"),
+        F.xxhash64(missing, *columns).alias("hash1"),
+        F.xxhash64(F.lit(1), *reversed(columns), missing).alias("hash2"),
+    )
+    return keyed.dropDuplicates().groupBy("port_of_entry", "arrival_date").agg(F.count(F.lit(1)).alias("arrivals"))
 
 
 def start_port_day_count_stream(
@@ -159,7 +149,7 @@ def start_port_day_count_stream(
     one.
     """
     def publish_counts(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(counts_path)
+        batch.write.mode("overwrite").parquet(counts_path)
 
     writer = (
         port_day_counts(record_stream(spark, source_dir, files_per_trigger))

@@ -143,8 +143,8 @@ def test_merge_is_idempotent_and_touches_only_its_partitions(spark, landing, scr
     target = layout.target("arrivals")
     untouched = os.path.join(target, "port_of_entry=007")
     files_before = sorted(os.listdir(untouched))
-    merge_landing_batch(spark, target, batch, dims, os.path.join(scratch, "stage1"))
-    merge_landing_batch(spark, target, batch, dims, os.path.join(scratch, "stage2"))
+    merge_landing_batch(spark, target, batch, dims)
+    merge_landing_batch(spark, target, batch, dims)
     after = sorted(read_published(spark, target, ARRIVALS).collect(), key=str)
     assert len(after) == len(before) + 1
     assert sorted(os.listdir(untouched)) == files_before

@@ -11,6 +11,7 @@ from starhouse.plans.build import build_table, read_table
 from starhouse.plans.fact import backfill_month, fact_from_records, replay_landings
 from starhouse.plans.model import ARRIVAL_RECORDS, ARRIVALS, DIMENSIONS
 from starhouse.sources.readers import read_published
+from starhouse.spec import Layout
 from starhouse.streaming import start_fact_stream, start_latest_record_stream, start_port_day_count_stream
 from starhouse.streaming.loads import latest_rows, port_day_counts, read_latest
 
@@ -50,6 +51,20 @@ def test_backfill_replaces_one_month_only(spark, data_dir, scratch):
     assert sorted(p for p in os.listdir(os.path.join(target, "port_of_entry=YOP")) if p.startswith("year=")) == other
 
 
+def test_backfill_empties_ports_with_odd_names(spark, data_dir, scratch):
+    layout = _layout(spark, data_dir, scratch)
+    path, source = layout.source("arrival_records")
+    few = os.path.join(scratch, "few")
+    spark.read.parquet(path).where("i94yr = 2016 and i94mon = 7").orderBy("cicid").limit(20).write.parquet(few)
+    layout = Layout({**layout.sources, "arrival_records": (few, source)}, layout.warehouse)
+    target = layout.target("arrivals")
+    odd = ["A&B", "\u00c91", "5% x/y", "a+b", "", None]
+    stale = [(i, None, None, "ZZ", None, None, "ZZ", None, None, None, None, port, 2016, month) for i, port in enumerate(odd) for month in (6, 7)]
+    spark.createDataFrame(stale, ARRIVALS).write.mode("append").partitionBy("port_of_entry", "year", "month").parquet(target)
+    same_rows(backfill_month(spark, layout, 2016, 7), jobs.fact(spark, layout).where("year = 2016 and month = 7"))
+    assert read_published(spark, target, ARRIVALS).where("month = 6").count() == len(odd)
+
+
 def _landing_files(spark, data_dir, scratch):
     raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "arrival_records.parquet"))
     src = os.path.join(scratch, "landing")
@@ -70,7 +85,7 @@ def test_fact_stream_survives_restart(spark, data_dir, scratch):
 def test_latest_and_count_streams(spark, data_dir, scratch):
     raw, src = _landing_files(spark, data_dir, scratch)
     table = os.path.join(scratch, "latest")
-    start_latest_record_stream(spark, src, os.path.join(scratch, "ck1"), table, os.path.join(scratch, "st"), 2).awaitTermination()
+    start_latest_record_stream(spark, src, os.path.join(scratch, "ck1"), table, 2).awaitTermination()
     same_rows(read_latest(spark, table), latest_rows(raw))
     counts = os.path.join(scratch, "counts")
     start_port_day_count_stream(spark, src, os.path.join(scratch, "ck2"), counts, 2).awaitTermination()
