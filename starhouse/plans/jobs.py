@@ -434,8 +434,11 @@ def repeat_visitor_share_by_country(spark: SparkSession, root: str) -> DataFrame
 
 def link_traveller_records(spark: SparkSession, root: str) -> DataFrame:
     from starhouse.plans import travellers
+    from starhouse.plans.model import TRAVEL_DOCUMENTS
+    from starhouse.spec import Source
 
-    return travellers.link_traveller_records(_raw(spark, root))
+    documents = read_source(spark, f"{root.rstrip('/')}/travel_documents.parquet", Source("parquet", TRAVEL_DOCUMENTS))
+    return travellers.link_traveller_records(_raw(spark, root), documents)
 
 
 # ------------------------------------------------------------ source profiling

@@ -50,6 +50,9 @@ ARRIVAL_RECORDS = schema(
     ("visatype", S), ("landed_at", TS),
 )
 
+# Travel documents shown when an admission number was issued.
+TRAVEL_DOCUMENTS = schema(("document_id", L), ("admnum", D), ("doc_kind", S), ("issued_by", D), ("doc_number", S))
+
 # Landed lookups (already split into fields, text as read).
 PORT_LOOKUP = schema(("code", S), ("city_name", S))
 COUNTRY_LOOKUP = schema(("country_code", L), ("country_name", S))
