@@ -101,13 +101,19 @@ class PieceCodec:
 
     def _word(self, run: str) -> bytes:
         """Packed ids of a run; of its parts if it can be cut at its end or
-        at a line break, since the parts recur more often."""
-        head, line_break, tail = run.partition("\n")
-        if line_break and line_break not in self.ids:
-            return b"".join([self._word(head) if head else b"", self.packed[self.bytes["<0x0A>"]], self.parts[tail] if tail else b""])
-        if len(run) > 1 and run[-2].isalpha() and run[-1] in self.apart:
-            before = self._word(run[:-1]) if run[0] != SPACE or run[1] == SPACE else self.words[run[1:-1]]
-            return before + self.parts[run[-1]]
+        at line breaks, since the parts recur more often."""
+        if "\n" in run and "\n" not in self.ids:
+            head, *lines = run.split("\n")
+            found = [self._word(head)] if head else []
+            for line in lines:
+                found += [self.packed[self.bytes["<0x0A>"]], self.parts[line] if line else b""]
+            return b"".join(found)
+        end = len(run)
+        while end > 1 and run[end - 2].isalpha() and run[end - 1] in self.apart:
+            end -= 1
+        if end < len(run):
+            before = self._word(run[:end]) if run[0] != SPACE or run[1] == SPACE else self.words[run[1:end]]
+            return before + b"".join(map(self.parts.__getitem__, run[end:]))
         return b"".join([self.packed[i] for i in self._run(run)])
 
     def _run(self, run: str) -> list[int]:

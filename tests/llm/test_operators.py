@@ -104,6 +104,14 @@ def test_pieces_equal_library():
         assert codec.encode(text).tolist() == ids and codec.decode(np.array(ids, np.int32)) == library.decode(ids)
 
 
+def test_pieces_of_long_texts_without_spaces():
+    model, library = tokenizer_path(PIECE_MODEL), sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
+    codec = PieceCodec(model)
+    apart = next(c for c in sorted(codec.apart) if c.isalpha())
+    for text in ("word\n" * 3000 + "end", "\n" * 5000, "  a" + "\n\nb" * 2000, "a" + apart * 3000, "  a" + apart * 300):
+        assert codec.encode(text).tolist() == library.encode(text)
+
+
 def test_token_archive_round_trip(docs):
     tokenizer = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
     got = archived_documents(docs, tokenizer_path(WORD_TOKENIZER), end_id=1).orderBy("start").collect()
