@@ -16,6 +16,7 @@ from __future__ import annotations
 import codecs
 import re
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import ahocorasick
 import numpy as np
@@ -63,15 +64,24 @@ class PieceCodec:
         self.apart = set(self.ids) - {b for p in self.ids for a, b in zip(p, p[1:]) if a.isalpha()}
 
     def _merge(self, text: str, parts: int = 1) -> list[str]:
-        """Merge neighbours in rank order until ``parts`` are left."""
-        found = list(text)
-        while len(found) > parts:
-            ranks = [self.rank[self.ids[a + b]] if a + b in self.ids else len(self.pieces) for a, b in zip(found, found[1:])]
-            if min(ranks) == len(self.pieces):
-                break
-            at = ranks.index(min(ranks))
-            found[at : at + 2] = [found[at] + found[at + 1]]
-        return found
+        """Merge neighbours in rank order, of equal merges the left one
+        first, until ``parts`` are left."""
+        found, left = list(text), len(text)
+        before, after = list(range(-1, left - 1)), list(range(1, left + 1))
+        waiting = [(self.rank[self.ids[a + b]], at, a + b) for at, (a, b) in enumerate(zip(found, found[1:])) if a + b in self.ids]
+        heapify(waiting)
+        while waiting and left > parts:
+            _, at, joined = heappop(waiting)
+            right = after[at]
+            if not found[at] or right == len(found) or found[at] + found[right] != joined:
+                continue  # one of the two has been merged since
+            found[at], found[right], after[at], left = joined, "", after[right], left - 1
+            if after[at] < len(found):
+                before[after[at]] = at
+            for a, b in ((before[at], at), (at, after[at])):
+                if a >= 0 and b < len(found) and found[a] + found[b] in self.ids:
+                    heappush(waiting, (self.rank[self.ids[found[a] + found[b]]], a, found[a] + found[b]))
+        return [part for part in found if part]
 
     def _halves(self, i: int) -> tuple[int, int]:
         """The two tokens whose merge makes token ``i``."""

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -112,6 +113,14 @@ def test_pieces_of_long_texts_without_spaces():
         assert codec.encode(text).tolist() == library.encode(text)
 
 
+def test_long_runs_of_spaces():
+    model, library = tokenizer_path(PIECE_MODEL), sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
+    codec, begin = PieceCodec(model), time.process_time()
+    for text in (" " * 100_001, " " * 30_000 + "words;" * 5000):
+        assert codec.encode(text).tolist() == library.encode(text)
+    assert time.process_time() - begin < 60  # merging by repeated scans takes hours
+
+
 def test_token_archive_round_trip(docs):
     tokenizer = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
     got = archived_documents(docs, tokenizer_path(WORD_TOKENIZER), end_id=1).orderBy("start").collect()
