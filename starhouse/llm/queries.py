@@ -1,7 +1,7 @@
 """The corpus operators over a folder of tables.
 
 Each function takes a session and the folder that holds ``documents``,
-``labels``, ``benchmark`` and ``pages`` as Parquet, applies an operator with
+``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet, applies an operator with
 production parameters to the whole table, and reduces bulky results (token
 ids, texts, payloads) to sizes and digests. Tokenizer files are looked for in
 the folder that the environment variable ``TOKENIZER_DIR`` names.
@@ -14,7 +14,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.llm.byte_codec import byte_encoded_documents
 from starhouse.llm.decontamination import contaminated_documents
+from starhouse.llm.infill import infilled_documents, restored_documents
 from starhouse.llm.jaccard_join import similar_documents
 from starhouse.llm.language_id import identified_languages
 from starhouse.llm.piece_codec import encoded_documents
@@ -23,9 +25,11 @@ from starhouse.llm.sharding import add_shard, balanced_tree, sharded_documents
 from starhouse.llm.token_archive import archived_documents
 from starhouse.llm.toxicity import toxic_documents
 from starhouse.llm.warc import archived_pages
+from starhouse.llm.whitening import whitened_vectors
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def tokenizer_path(name: str) -> str:
@@ -102,3 +106,31 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
         page("record_id").alias("page_id"), "payload_bytes", F.expr("substring(payload_digest, 6)").alias("payload_digest"),
         "record_type", page("refers_to").alias("refers_to"),
     )
+
+
+def infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Cuts and form of every document after the fill-in-middle transformation,
+    with digests of the result and of the text rebuilt from it."""
+    rebuilt = restored_documents(infilled_documents(table(spark, folder, "documents")))
+    return rebuilt.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.col("text_sha256").alias("restored_sha256")
+    )
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened components of every embedding, one a row."""
+    rows = whitened_vectors(table(spark, folder, "embeddings"), components=8)
+    rows = rows.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("value.whitened").alias("whitened"),
+        F.col("value.explained").alias("explained"), "identity_error",
+    )
+
+
+def byte_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's byte-level ids and of their decoding."""
+    encoded = byte_encoded_documents(table(spark, folder, "documents"), tokenizer_path(BYTE_RANKS))
+    return encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
