@@ -114,31 +114,19 @@ def check_foreign_keys(
     )
 
 
-def validation_report(
-    tables: Mapping[str, DataFrame],
-    fact_name: str,
-    keys: Sequence[ForeignKey],
+def foreign_key_report(
+    fact: DataFrame, fact_table: str, keys: Sequence[ForeignKey], dims: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """``(check_name, table_name, subject, observed, passed)``: a row-count
-    check per table, then a foreign-key check per declared key of the fact."""
-    counts = check_row_counts(tables).select(
-        F.lit("row_count").alias("check_name"),
-        "table_name",
-        F.lit(None).cast("string").alias("subject"),
-        F.col("row_count").alias("observed"),
-        "passed",
-    )
-    subjects = {k.column + "|" + k.dim_table: k.subject for k in keys}
-    fks = check_foreign_keys(tables[fact_name], keys, tables, fact_name)
-    subject_map = F.create_map(*[x for kv in subjects.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    fk_rows = fks.select(
+    """``(check_name, table_name, subject, observed, passed)``: one row for
+    each declared key of the fact."""
+    subject = F.create_map(*[F.lit(x) for k in keys for x in (f"{k.column}|{k.dim_table}", k.subject)])
+    return check_foreign_keys(fact, keys, dims, fact_table).select(
         F.lit("foreign_key").alias("check_name"),
         F.col("fact_table").alias("table_name"),
-        subject_map[F.concat_ws("|", "fact_column", "dim_table")].alias("subject"),
+        subject[F.concat_ws("|", "fact_column", "dim_table")].alias("subject"),
         F.col("orphan_keys").alias("observed"),
         "passed",
     )
-    return counts.unionByName(fk_rows)
 
 
 def raise_on_failure(report: DataFrame, what: str = "checks") -> DataFrame:

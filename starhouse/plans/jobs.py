@@ -54,15 +54,12 @@ def _ctx(spark: SparkSession, root: str):
 def build_fact_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Publish states and countries, then the fact conformed against them
     (partitioned by port, year, month); returns the fact read back."""
-    layout = layout_for(spark, root)
-    build_table(spark, DIMENSIONS["states"], layout)
-    build_table(spark, DIMENSIONS["countries"], layout)
-    return build_table(spark, FACT, layout)
+    return build_fact_arrivals_into(spark, layout_for(spark, root))
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of all nine tables plus the published audit report."""
-    return _build_warehouse(spark, layout_for(spark, root))
+    return _build_warehouse(spark, layout_for(spark, root)).drop("released")
 
 
 def refresh_dimensions(spark: SparkSession, root: str) -> DataFrame:
@@ -123,8 +120,7 @@ def quarantine_rejected_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Publish states, countries and the fact, then the rejected typed
     records as the ``arrivals_rejected`` table beside the fact."""
     from starhouse.plans.fact import typed_records
-    from starhouse.sources.readers import read_published
-    from starhouse.sources.writers import publish
+    from starhouse.sources.releases import publish, read_published
 
     layout = layout_for(spark, root)
     build_table(spark, DIMENSIONS["states"], layout)
@@ -134,7 +130,7 @@ def quarantine_rejected_arrivals(spark: SparkSession, root: str) -> DataFrame:
     rejected = rejected_rows(typed_records(spark, layout), published)
     target = layout.target("arrivals_rejected")
     publish(rejected, target)
-    return read_published(spark, target, rejected.schema)
+    return read_published(spark, target)
 
 
 def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -233,18 +229,16 @@ def unused_dimension_members(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_dashboard_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Build the warehouse, then publish the dashboard mart from the
-    published fact and dimensions, fully replacing it."""
-    from starhouse.sources.readers import read_published
-    from starhouse.sources.writers import publish
+    """Build the tables that the dashboard reads, then publish its mart from
+    them, fully replacing it: readers see the old mart or the new one."""
+    from starhouse.sources.releases import publish, read_published
 
-    layout = _built(spark, root)
-    mart = marts.arrivals_by_state_visa_month(
-        read_table(spark, layout, "arrivals"), read_table(spark, layout, "states"), read_table(spark, layout, "visa")
-    )
-    target = layout.target("dashboard_state_visa_month")
-    publish(mart, target)
-    return read_published(spark, target, mart.schema)
+    layout = layout_for(spark, root)
+    build_table(spark, DIMENSIONS["visa"], layout)
+    build_fact_arrivals_into(spark, layout)
+    mart = marts.arrivals_by_state_visa_month(*[read_table(spark, layout, n) for n in ("arrivals", "states", "visa")])
+    publish(mart, layout.target("dashboard_state_visa_month"))
+    return read_published(spark, layout.target("dashboard_state_visa_month"))
 
 
 def fact_partition_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -256,21 +250,17 @@ def fact_partition_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def export_fact_delimited(spark: SparkSession, root: str) -> DataFrame:
     """Export the fact as partitioned delimited text and read the export
-    back with the fact's declared schema. The fact rows come straight from
-    the build plan (conformed against the published dimensions), so the
-    export costs one partitioned write."""
-    from starhouse.plans.model import ARRIVALS
-    from starhouse.sources.writers import export_delimited
+    back. The rows come straight from the build plan (conformed against the
+    published dimensions), so the export costs one partitioned write."""
+    from starhouse.sources.releases import publish, read_published
+    from starhouse.spec import Output
 
     layout = layout_for(spark, root)
     build_table(spark, DIMENSIONS["states"], layout)
     build_table(spark, DIMENSIONS["countries"], layout)
-    target = layout.target("arrivals_csv")
-    export_delimited(table_rows(spark, FACT, layout), target, FACT.partition_by)
-    from starhouse.sources.readers import read_delimited_export
-
-    back = read_delimited_export(spark, target, ARRIVALS)
-    return back.select(*FACT_COLUMNS)
+    target = layout.target("arrivals.text")
+    publish(table_rows(spark, FACT, layout), target, FACT.partition_by, Output("text"))
+    return read_published(spark, target)
 
 
 def build_fact_arrivals_into(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -496,6 +486,109 @@ def backfill_fact_month(spark: SparkSession, root: str, year: int = 2016, month:
     return backfill_month(spark, layout, year, month)
 
 
+def _published_dims(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
+    return {n: build_table(spark, DIMENSIONS[n], layout) for n in ("states", "countries")}
+
+
+def apply_record_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """The corrected fact of what landed before July 2016, then the later
+    landings applied in order, those of a quarter together."""
+    from datetime import datetime, timezone
+
+    from starhouse.plans.corrections import replay_corrections
+
+    layout = layout_for(spark, root)
+    start = datetime(2016, 7, 1, tzinfo=timezone.utc)
+    return replay_corrections(
+        spark, layout.target("arrivals_corrected"), raw_records(spark, layout), _published_dims(spark, layout), start, unit="quarter"
+    )
+
+
+def compact_fact_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Load the fact in landing order, a quarter at a time, then merge the
+    small files that the loads leave; returns rows and files per partition
+    afterwards."""
+    from starhouse.plans.compaction import compact_partitions, partition_files
+    from starhouse.plans.fact import replay_landings
+
+    layout = layout_for(spark, root)
+    replay_landings(spark, layout, "2016-05-01 00:00:00+00:00", unit="quarter", dims=_published_dims(spark, layout))
+    compact_partitions(spark, layout.target("arrivals"))
+    return partition_files(spark, layout.target("arrivals"))
+
+
+def visitors_present_by_state_day(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors per destination state on each day of 2016, of each record its
+    newest version."""
+    from datetime import date
+
+    from starhouse.plans.fact import fact_from_records
+    from starhouse.plans.presence import visitors_present_by_state_day as present
+    from starhouse.plans.records import latest_record_per_cicid as latest
+
+    layout = layout_for(spark, root)
+    stays = fact_from_records(latest(raw_records(spark, layout)), dims(spark, layout, "states", "countries"))
+    return present(stays, date(2016, 1, 1), date(2016, 12, 31))
+
+
+def build_fact_carrier_days(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the ports and, from its definition, the fact of air traffic per
+    carrier, port and day, with their audit."""
+    from starhouse.plans.model import AIR_TRAFFIC
+
+    layout = layout_for(spark, root)
+    _build_warehouse(spark, layout, {"ports": DIMENSIONS["ports"], AIR_TRAFFIC.name: AIR_TRAFFIC})
+    return read_table(spark, layout, AIR_TRAFFIC.name)
+
+
+def build_travel_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A table of one's own: a source that the model doesn't know and a
+    definition are enough. Documents of known issuers, by kind."""
+    from starhouse.plans.model import TRAVEL_DOCUMENTS
+    from starhouse.spec import ForeignKey, Source, TableSpec
+
+    layout = layout_for(spark, root)
+    documents = (f"{root.rstrip('/')}/travel_documents.parquet", Source("parquet", TRAVEL_DOCUMENTS))
+    layout = Layout({**layout.sources, "travel_documents": documents}, layout.warehouse)
+    spec = TableSpec(
+        "documents", "dimension", "travel_documents",
+        select=["document_id", "try_cast(admnum AS bigint) AS admnum", "try_cast(issued_by AS int) AS issued_by", "doc_number", "doc_kind"],
+        steps=[lambda df: df.where("doc_number <> ''")], conform=[ForeignKey("issued_by", "countries", "country_code")], partition_by=["doc_kind"],
+    )
+    build_table(spark, DIMENSIONS["countries"], layout)
+    return build_table(spark, spec, layout)
+
+
+def publish_warehouse_by_format(spark: SparkSession, root: str) -> DataFrame:
+    """Publish all nine tables as Parquet and as delimited text, and count
+    rows, NULLs and empty strings in the files of each."""
+    from functools import reduce
+
+    from starhouse.plans.model import with_text_copies
+    from starhouse.plans.profiling import field_counts
+
+    layout, specs = layout_for(spark, root), with_text_copies(TABLES)
+    _build_warehouse(spark, layout, specs, validate=False)
+    counts = [
+        field_counts(read_table(spark, layout, name if output is spec.outputs[0] else f"{name}.{output.format}")).select(
+            F.lit(name).alias("table_name"), F.lit(output.format).alias("output_format"), "*"
+        )
+        for name, spec in specs.items() for output in spec.outputs
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def suggest_code_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """The likely meaning of every unknown code in the typed records."""
+    from starhouse.plans.fact import typed_records
+    from starhouse.plans.model import AUDIT_KEYS, CONFORM_KEYS
+    from starhouse.plans.repairs import suggest_code_repairs as suggest
+
+    layout = layout_for(spark, root)
+    keys = list({k.column: k for k in (*AUDIT_KEYS, *CONFORM_KEYS)}.values())  # states, not demographics, know all states
+    return suggest(typed_records(spark, layout), keys, dims(spark, layout, "states", "countries", "ports", "visa"))
+
+
 # ------------------------------------------------------------ analyst access and models
 def query_warehouse_sql(spark: SparkSession, root: str) -> DataFrame:
     """Register the fact and dimensions as views and run a parameterised

@@ -14,7 +14,10 @@ sources live is decided by a :class:`~starhouse.spec.Layout`:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -31,7 +34,7 @@ from pyspark.sql.types import (
 
 from starhouse.functions import parse_date, region_code, sas_days_to_date, to_float, to_int, utc_midnight
 from starhouse.operators.transforms import filter_equals
-from starhouse.spec import ForeignKey, Layout, Source, TableSpec
+from starhouse.spec import PARQUET, ForeignKey, Layout, Output, Source, TableSpec
 
 
 def schema(*fields: tuple[str, DataType]) -> StructType:
@@ -124,6 +127,10 @@ TEMPERATURE = schema(
 )
 VISA = schema(("code", I), ("visa", S))
 
+CARRIER_DAYS = schema(
+    ("airline", S), ("arrival_date", DT), ("port_of_entry", S), ("passengers", L), ("flights", L), ("year", I), ("month", I),
+)
+
 FACT_PARTITIONS = ("port_of_entry", "year", "month")
 
 
@@ -150,10 +157,9 @@ def us_temperatures(df: DataFrame) -> DataFrame:
     )
 
 
-def typed_arrivals(df: DataFrame) -> DataFrame:
-    """Numbers to 32-bit integers by truncation, SAS day numbers to dates,
-    in the fact's column order."""
-    return df.select(
+def arrival_values() -> list[Column]:
+    """The fact's columns, in order, from those of a raw record."""
+    return [
         to_int("cicid").alias("cic_id"),
         sas_days_to_date("arrdate").alias("arrival_date"),
         to_int("i94visa").alias("visa_category"),
@@ -168,7 +174,24 @@ def typed_arrivals(df: DataFrame) -> DataFrame:
         F.col("i94port").alias("port_of_entry"),
         to_int("i94yr").alias("year"),
         to_int("i94mon").alias("month"),
-    )
+    ]
+
+
+def typed_arrivals(df: DataFrame) -> DataFrame:
+    """Numbers to 32-bit integers by truncation, SAS day numbers to dates,
+    in the fact's column order."""
+    return df.select(*arrival_values())
+
+
+def air_passengers(df: DataFrame) -> DataFrame:
+    """Passengers and flights per carrier, port and day, of arrivals by air
+    (mode 1). Copies and re-sent versions of a record are one passenger."""
+    named = lambda c: F.when(F.col(c) != "", F.col(c))
+    day = sas_days_to_date("arrdate").alias("arrival_date")
+    flown = df.where((to_int("i94mode") == 1) & named("airline").isNotNull())
+    return flown.groupBy("airline", named("i94port").alias("port_of_entry"), day).agg(
+        F.count_distinct("cicid").alias("passengers"), F.count_distinct(named("fltno")).alias("flights")
+    ).withColumns({"year": F.year("arrival_date"), "month": F.month("arrival_date")})
 
 
 # Columns of the raw records the fact reads (the rest are pruned at the scan).
@@ -229,6 +252,13 @@ FACT = TableSpec(
 )
 
 TABLES: dict[str, TableSpec] = {**DIMENSIONS, "arrivals": FACT}
+
+# A second fact, beside the nine tables of the warehouse.
+AIR_TRAFFIC = TableSpec(
+    "carrier_days", "fact", "arrival_records", select=["cicid", "i94mode", "airline", "i94port", "arrdate", "fltno"],
+    steps=[air_passengers], audit=[ForeignKey("port_of_entry", "ports", "code")], partition_by=("year", "month"), schema=CARRIER_DAYS,
+    dedup=False,
+)
 DIMENSION_ORDER = list(DIMENSIONS)
 
 # Natural key of each lookup dimension.
@@ -277,3 +307,10 @@ def delimited_layout(lookup_root: str, records_path: str, warehouse: str) -> Lay
     sources = {n: (f"{lookup_root}/{n}.csv", s) for n, s in DELIMITED_SOURCES.items()}
     sources["arrival_records"] = (records_path, Source("parquet", ARRIVAL_RECORDS))
     return Layout(sources, warehouse)
+
+
+def with_text_copies(specs: Mapping[str, TableSpec]) -> dict[str, TableSpec]:
+    """The same tables, published as delimited text as well, with the
+    delimiter of their source."""
+    sep = lambda spec: DELIMITED_SOURCES[spec.source_name].options["sep"] if spec.source_name in DELIMITED_SOURCES else ","
+    return {name: replace(spec, outputs=(PARQUET, Output("text", sep(spec)))) for name, spec in specs.items()}

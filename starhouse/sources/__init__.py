@@ -1,15 +1,7 @@
 """Readers and writers: CSV, split text lines and Parquet in; Parquet and
-delimited text out."""
+delimited text out, published by releases."""
 
-from starhouse.sources.readers import read_published, read_source, scan_csv_inferred
-from starhouse.sources.writers import export_delimited, publish, write_by_format, write_partitions
+from starhouse.sources.readers import read_source, scan_csv_inferred
+from starhouse.sources.releases import append, publish, read_published
 
-__all__ = [
-    "export_delimited",
-    "publish",
-    "read_published",
-    "read_source",
-    "scan_csv_inferred",
-    "write_by_format",
-    "write_partitions",
-]
+__all__ = ["append", "publish", "read_published", "read_source", "scan_csv_inferred"]

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starhouse.spec import Source
+from starhouse.sources.writers import TEXT_OPTIONS
+from starhouse.spec import Output, Source
 
 # Reader defaults for delimited text: keep every space, and read an
 # unquoted empty field as NULL but a quoted empty field ("") as an empty
@@ -90,22 +91,12 @@ def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",", **options:
     return read_source(spark, path, Source("csv", None, {"sep": sep, **options}))
 
 
-def read_delimited_export(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    """Read back text written by :func:`starhouse.sources.writers.export_delimited`
-    with a declared schema; NULLs and empty strings stay apart, and
-    partition directories become columns."""
-    opts = _csv_options({"sep": sep, "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd"})
-    df = spark.read.options(**opts).schema(schema).csv(path)
-    return df.select(*[F.col(f"`{n}`") for n in schema.fieldNames()])
-
-
-def read_published(spark: SparkSession, path: str, schema: StructType, partition_by=()) -> DataFrame:
-    """Read a published table back with its declared schema.
-
-    The declared schema keeps string partition values such as ``007``
-    intact, and lets an empty partitioned table be read (zero rows) rather
-    than fail schema inference. Columns come back in declared order.
-    """
-    df = spark.read.schema(schema).parquet(path)
-    names = [f.name for f in schema.fields]
-    return df.select(*[F.col(f"`{n}`") for n in names])
+def read_files(spark: SparkSession, paths: list[str], schema: StructType, output: Output, base: str) -> DataFrame:
+    """Read back what :func:`starhouse.sources.writers.write_files` has written
+    to folders beneath ``base``, whose partition folders become columns. The
+    declared schema keeps text such as ``007`` intact, in partition values too,
+    and lets an empty table be read."""
+    reader = spark.read.schema(schema).option("basePath", base)
+    if output.format == "parquet":
+        return reader.parquet(*paths)
+    return reader.options(**TEXT_OPTIONS, sep=output.sep, multiLine="true", nullValue=NEVER_IN_TEXT).csv(paths)

@@ -1,14 +1,7 @@
-"""Table writers.
+"""File writers, one for each output format.
 
-Every write fully replaces its target (``mode("overwrite")`` with static
-partition overwrite, so a session setting cannot leave stale partitions
-behind), except :func:`write_partitions`, which replaces exactly the
-partitions present in the data it is given, and :func:`append_partitions`,
-which only adds files.
-
-Plain Parquet overwrite is not atomic: a reader that lists the target while
-a write runs can see it empty or partly written, and a failed write leaves
-partial output that the next full write replaces.
+They write to a folder of its own for each run; which runs readers see is
+decided by :mod:`starhouse.sources.releases`.
 """
 
 from __future__ import annotations
@@ -17,76 +10,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-
-def _layout(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    # Rebalance on the partition columns: each task then writes few
-    # directories, and adaptive execution splits a busy partition (one port
-    # can hold a large share of the fact) instead of giving it one task.
-    if partition_by:
-        return df.hint("rebalance", *partition_by)
-    return df.hint("rebalance")
-
-
-def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path`` in ``fmt``, replacing the whole table."""
-    if fmt != "parquet":
-        raise ValueError(f"unknown output format {fmt!r}; use export_delimited for text")
-    writer = _layout(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions of ``path`` that occur in ``df``;
-    partitions absent from ``df`` are left as they are."""
-    if not partition_by:
-        raise ValueError("write_partitions needs partition columns")
-    (
-        _layout(df, partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Add rows to a partitioned table as new files."""
-    _layout(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
-
-
-def export_delimited(df: DataFrame, path: str, partition_by: Sequence[str] = (), sep: str = ",") -> None:
-    """Write delimited text with a header row, replacing the target.
-
-    Fields are quoted only when they hold the delimiter, a quote or a line
-    break; padding is kept; dates are written ``yyyy-MM-dd``. A NULL is an
-    empty unquoted field and an empty string is a quoted empty field, so the
-    two stay apart on the way back.
+from starhouse.spec import PARQUET, Output
+
+# Delimited text that holds any value: fields are quoted when they hold the
+# delimiter, a quote or a line break, quotes are doubled, padding is kept. A
+# NULL is an empty unquoted field and an empty string a quoted one. Times are
+# in UTC, whose offset is whole in every year.
+TEXT_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+}
+# A text file whose fields hold line breaks is read as a whole by one task.
+TEXT_FILE_ROWS = 1_000_000
+
+
+def write_files(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), output: Output = PARQUET, rows_per_file: int | None = None
+) -> None:
+    """Write ``df`` to the folder ``path``, replacing what it holds.
+
+    Rows are rebalanced on the partition columns first: each task then writes
+    few folders, and adaptive execution splits a busy partition (one port can
+    hold a large share of the fact) instead of giving it one task. With
+    ``rows_per_file``, rows stay in the tasks that they are dealt to, and a file
+    takes no more of them.
     """
-    writer = (
-        _layout(df, partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("header", "true")
-        .option("sep", sep)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("escape", '"')
-    )
+    rows = df if rows_per_file else df.hint("rebalance", *partition_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
-
-
-def write_by_format(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str] = (), sep: str = ",") -> None:
-    """Write a target in its declared format and layout, replacing it:
-    ``parquet``, or ``csv``/``text`` for delimited text with a header.
-    Any other format is an error rather than a silent no-op."""
-    if fmt == "parquet":
-        publish(df, path, partition_by)
-    elif fmt in ("csv", "text"):
-        export_delimited(df, path, partition_by, sep)
+    if output.format == "parquet":
+        writer.option("maxRecordsPerFile", rows_per_file or 0).parquet(path)
     else:
-        raise ValueError(f"unknown output format {fmt!r}; expected parquet, csv or text")
+        writer.options(sep=output.sep, maxRecordsPerFile=rows_per_file or TEXT_FILE_ROWS, **TEXT_OPTIONS).csv(path)

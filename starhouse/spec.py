@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 Step = Callable[[DataFrame], DataFrame]
 
 FORMATS_IN = ("csv", "parquet", "text_split")
-FORMATS_OUT = ("parquet", "csv")
+FORMATS_OUT = ("parquet", "text")
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,22 @@ class Source:
             raise ValueError("text_split sources need a declared schema")
 
 
+@dataclass(frozen=True)
+class Output:
+    """How a table is published: ``parquet``, or ``text``, delimited by
+    ``sep`` with a header."""
+
+    format: str
+    sep: str = ","
+
+    def __post_init__(self) -> None:
+        if self.format not in FORMATS_OUT:
+            raise ValueError(f"unknown output format {self.format!r}; expected one of {FORMATS_OUT}")
+
+
+PARQUET = Output("parquet")
+
+
 @dataclass(frozen=True)
 class ForeignKey:
     """One fact column that refers to one dimension column."""
@@ -64,8 +80,13 @@ class TableSpec:
     Build order: read, ``select`` (names, SQL expressions or Columns; empty
     keeps all), trim strings, ``steps`` (filters and derived columns),
     ``conform`` (semi joins against published dimensions), deduplicate whole
-    rows, write. ``audit`` keys are only checked after the load; they may
-    differ from the ``conform`` keys.
+    rows, write. A step may change what a row stands for, by grouping for
+    example. ``audit`` keys are only checked after the load; they may differ
+    from the ``conform`` keys.
+
+    ``schema`` picks and orders the published columns; without one there are
+    those that the steps leave. The table is published under its name in the
+    first of ``outputs``, and under ``<name>.<format>`` in each further one.
     """
 
     name: str
@@ -79,10 +100,13 @@ class TableSpec:
     schema: StructType | None = None
     trim: bool = True
     dedup: bool = True
+    outputs: Sequence[Output] = (PARQUET,)
 
     def __post_init__(self) -> None:
         if self.kind not in ("dimension", "fact"):
             raise ValueError(f"kind must be 'dimension' or 'fact', not {self.kind!r}")
+        if not self.outputs or len({o.format for o in self.outputs}) < len(self.outputs):
+            raise ValueError(f"{self.name} needs one or more outputs of different formats")
         if self.schema is not None:
             names = [f.name for f in self.schema.fields]
             missing = [c for c in self.partition_by if c not in names]
@@ -103,7 +127,8 @@ class Layout:
     """Binds logical names to locations.
 
     ``sources`` maps a source name to ``(path, Source)``; tables are
-    published under ``warehouse`` as ``<warehouse>/<table name>``.
+    published under ``warehouse`` as ``<warehouse>/<table name>``, where
+    :func:`starhouse.sources.releases.read_published` finds them.
     """
 
     sources: Mapping[str, tuple[str, Source]]

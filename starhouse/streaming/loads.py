@@ -1,8 +1,9 @@
 """Stream jobs over landing files of raw arrival records.
 
 * :func:`start_fact_stream` conforms each micro-batch and merges it into the
-  partitioned fact (only rows that it doesn't hold are appended), so the fact equals a full rebuild once all
-  records are consumed, whatever the batch boundaries or restarts.
+  partitioned fact (only rows that it doesn't hold are added), so the fact
+  equals a full rebuild once all records are consumed, whatever the batch
+  boundaries or restarts.
 * :func:`start_latest_record_stream` appends the latest version of each
   record id in a micro-batch; :func:`read_latest` gives the latest of all.
 * :func:`start_port_day_count_stream` keeps running counts of distinct
@@ -18,13 +19,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from starhouse.functions import sas_days_to_date, trim_spaces
 from starhouse.plans.fact import fact_from_records, merge_into_partitions
-from starhouse.plans.model import ARRIVAL_RECORDS, ARRIVALS, FACT_PARTITIONS
-from starhouse.sources.readers import read_published
-from starhouse.sources.writers import publish
+from starhouse.plans.model import ARRIVAL_RECORDS
+from starhouse.sources.releases import append, publish, read_published
 
 
 def record_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -37,16 +36,6 @@ def record_stream(spark: SparkSession, source_dir: str, files_per_trigger: int =
     )
 
 
-def ensure_table(spark: SparkSession, path: str, schema, partition_by) -> None:
-    """Create an empty partitioned table at ``path`` when none exists."""
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        publish(spark.createDataFrame([], schema), path, partition_by)
-
-
 def start_fact_stream(
     spark: SparkSession,
     source_dir: str,
@@ -62,8 +51,6 @@ def start_fact_stream(
     typed, conformed and deduplicated; rows that the fact doesn't hold are
     appended, so a batch that is replayed after a failure adds nothing twice.
     """
-    ensure_table(spark, fact_path, ARRIVALS, FACT_PARTITIONS)
-
     def merge(batch: DataFrame, epoch_id: int) -> None:
         rows = fact_from_records(batch, dims)
         merge_into_partitions(spark, fact_path, rows)
@@ -94,10 +81,8 @@ def start_latest_record_stream(
     later landing then replaces an earlier one whatever order the files came
     in, and rows of a replayed batch count once. :func:`compact_latest` writes
     a table without the replaced versions."""
-    ensure_table(spark, table_path, ARRIVAL_RECORDS, [])
-
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        latest_rows(batch).write.mode("append").parquet(table_path)
+        append(latest_rows(batch), table_path)
 
     writer = record_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_dir
@@ -108,7 +93,7 @@ def start_latest_record_stream(
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
     """The rows of the latest landing of each record id."""
-    return latest_rows(read_published(spark, table_path, ARRIVAL_RECORDS))
+    return latest_rows(read_published(spark, table_path))
 
 
 def compact_latest(spark: SparkSession, table_path: str, new_path: str) -> None:
@@ -146,10 +131,11 @@ def start_port_day_count_stream(
     lives in the checkpoint, so a restart resumes the counts. After every
     micro-batch the whole count table (one row per port and day, so its
     size does not grow with the number of records) replaces the published
-    one.
+    one, see :func:`starhouse.sources.releases.read_published`.
     """
+
     def publish_counts(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
+        publish(batch, counts_path)
 
     writer = (
         port_day_counts(record_stream(spark, source_dir, files_per_trigger))

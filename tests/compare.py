@@ -74,3 +74,14 @@ def assert_same(spark_df, expected: pd.DataFrame) -> None:
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     for x, y in zip(a, b):
         assert len(x) == len(y) and all(_same(p, q) for p, q in zip(x, y)), f"{x} != {y}"
+
+
+def files_by_partition(spark, path: str) -> dict[tuple, set[str]]:
+    """Data files that readers of a published table see, by partition."""
+    from starhouse.plans.compaction import data_files
+    from starhouse.sources.releases import published
+
+    table, found = published(spark, path), {}
+    for r in data_files(spark, table).collect():
+        found.setdefault(tuple(r[c] for c in table.partition_by), set()).add(r["__file"])
+    return found

@@ -2,19 +2,21 @@
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators.integrity import CheckFailed, check_foreign_keys, check_keys_unique, check_row_counts, raise_on_failure
-from starhouse.plans.build import build_table, build_warehouse, read_table, resume_warehouse, table_rows, validate_warehouse
+from starhouse.plans.build import build_table, build_warehouse, read_table, table_rows, validate_warehouse
 from starhouse.plans.fact import FACT_COLUMNS, merge_landing_batch, rejected_rows, typed_records
 from starhouse.plans.model import (
     ARRIVAL_RECORDS, ARRIVALS, AUDIT_KEYS, CITY_DEMOGRAPHICS, CITY_TEMPERATURES, COUNTRY_LOOKUP, DIMENSIONS, FACT,
     MODE_LOOKUP, PORT_LOOKUP, STATE_LOOKUP, VISA_LOOKUP, AIRPORT_DIRECTORY, landing_layout,
 )
-from starhouse.sources.readers import read_published
-from starhouse.spec import ForeignKey, TableSpec
+from starhouse.sources.releases import ReleaseConflict, publish, published, read_published, release, unused_runs, write_run
+from starhouse.spec import ForeignKey, Output, TableSpec
+from tests.compare import files_by_partition
 
 LANDED = dt.datetime(2016, 1, 5, 4, 0)
 
@@ -127,7 +129,7 @@ def test_second_build_gives_same_tables(spark, landing, scratch):
     layout = landing_layout(landing, os.path.join(scratch, "wh"))
     first = sorted(build_warehouse(spark, layout).collect())
     fact1 = sorted(read_table(spark, layout, "arrivals").collect(), key=str)
-    second = sorted(resume_warehouse(spark, layout).collect())
+    second = sorted(build_warehouse(spark, layout).collect())
     assert first == second
     assert fact1 == sorted(read_table(spark, layout, "arrivals").collect(), key=str)
 
@@ -141,18 +143,58 @@ def test_merge_is_idempotent_and_touches_only_its_partitions(spark, landing, scr
     dims = {n: read_table(spark, layout, n) for n in ("states", "countries")}
     batch = spark.createDataFrame([record(1.0), record(20.0, port="LAX")], ARRIVAL_RECORDS)
     target = layout.target("arrivals")
-    untouched = os.path.join(target, "port_of_entry=007")
-    files_before = sorted(os.listdir(untouched))
+    files_before = files_by_partition(spark, target)
     merge_landing_batch(spark, target, batch, dims)
+    files_after = files_by_partition(spark, target)
     merge_landing_batch(spark, target, batch, dims)
-    after = sorted(read_published(spark, target, ARRIVALS).collect(), key=str)
-    assert len(after) == len(before) + 1
-    assert sorted(os.listdir(untouched)) == files_before
+    assert files_by_partition(spark, target) == files_after
+    assert {k: v for k, v in files_after.items() if k[0] != "LAX"} == files_before
+    assert sorted(read_published(spark, target).collect(), key=str)[:-1] != before
+    assert len(read_published(spark, target).collect()) == len(before) + 1
 
 
 def test_user_defined_table(spark, landing, scratch):
-    spec = TableSpec("busy_ports", "dimension", "arrival_records", select=["i94port AS code"],
-                     steps=[lambda df: df.where(F.col("code").isNotNull())], schema=None)
+    spec = TableSpec("busy_ports", "dimension", "arrival_records", select=["i94port AS code", "i94yr"],
+                     steps=[lambda df: df.where(F.col("code").isNotNull())], schema=None, partition_by=["i94yr"],
+                     outputs=[Output("text", ";"), Output("parquet")])
     layout = landing_layout(landing, os.path.join(scratch, "wh"))
-    rows = table_rows(spark, spec, layout)
-    assert sorted(r.code for r in rows.collect()) == ["007", "NYC"]
+    assert sorted(r.code for r in build_table(spark, spec, layout).collect()) == ["007", "NYC"]
+    assert sorted(read_table(spark, layout, "busy_ports.parquet").collect()) == sorted(read_table(spark, layout, "busy_ports").collect())
+
+
+def test_stopped_build_leaves_the_last_one(spark, landing, scratch):
+    """Readers keep all tables of the last build until all new ones are there."""
+    layout = landing_layout(landing, os.path.join(scratch, "wh"))
+    first = sorted(build_warehouse(spark, layout).collect())
+    spark.createDataFrame([("NY", "New name"), ("ZZ", "NEW STATE")], STATE_LOOKUP).write.mode("overwrite").parquet(f"{landing}/state_lookup.parquet")
+
+    def stop(df):
+        raise OSError("made up for the test")
+
+    with pytest.raises(OSError):
+        build_warehouse(spark, layout, {**DIMENSIONS, "arrivals": replace(FACT, steps=[stop])})
+    assert {r.state_name for r in read_table(spark, layout, "states").collect()} == {"NEW YORK", "ALL OTHER"}
+    assert unused_runs(spark, layout.target("states"))
+    rerun = {r.table_name: r.row_count for r in build_warehouse(spark, layout).collect()}
+    assert rerun == {**{r.table_name: r.row_count for r in first}}
+    assert {r.state_name for r in read_table(spark, layout, "states").collect()} == {"New name", "NEW STATE"}
+
+
+def test_build_with_an_empty_table_is_held_back(spark, landing, scratch):
+    layout = landing_layout(landing, os.path.join(scratch, "wh"))
+    assert all(r.released for r in build_warehouse(spark, layout, keep_if_empty=True).collect())
+    spark.createDataFrame([], ARRIVAL_RECORDS).write.mode("overwrite").parquet(f"{landing}/arrival_records.parquet")
+    held = build_warehouse(spark, layout, keep_if_empty=True).collect()
+    assert not any(r.released for r in held) and {r.row_count for r in held if r.table_name == "arrivals"} == {0}
+    assert read_table(spark, layout, "arrivals").count() == 5
+
+
+def test_a_change_by_another_job_is_not_lost(spark, scratch):
+    path = os.path.join(scratch, "wh", "t")
+    publish(spark.range(1), path)
+    seen = published(spark, path)
+    publish(spark.range(2), os.path.join(scratch, "wh", "other"))  # another table doesn't matter
+    publish(spark.range(3), path)
+    with pytest.raises(ReleaseConflict):
+        release(spark, [write_run(spark.range(4), path)], [seen])
+    assert read_published(spark, path).count() == 3

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from starhouse.plans import jobs
 from starhouse.plans.build import build_table, read_table
 from starhouse.plans.fact import backfill_month, fact_from_records, replay_landings
-from starhouse.plans.model import ARRIVAL_RECORDS, ARRIVALS, DIMENSIONS
-from starhouse.sources.readers import read_published
+from starhouse.plans.model import ARRIVALS, DIMENSIONS, FACT_PARTITIONS
+from starhouse.sources.releases import append, read_published
 from starhouse.spec import Layout
 from starhouse.streaming import start_fact_stream, start_latest_record_stream, start_port_day_count_stream
 from starhouse.streaming.loads import latest_rows, port_day_counts, read_latest
+from tests.compare import files_by_partition
 
 
 def same_rows(a, b):
@@ -38,20 +39,19 @@ def test_backfill_replaces_one_month_only(spark, data_dir, scratch):
     layout = _layout(spark, data_dir, scratch)
     build_table(spark, jobs.FACT, layout)
     target = layout.target("arrivals")
-    other = sorted(p for p in os.listdir(os.path.join(target, "port_of_entry=YOP")) if p.startswith("year="))
-    june = os.path.join(target, "port_of_entry=YOP", "year=2016", "month=6")
-    june_files = sorted(os.listdir(june))
-    # A stale row in July that the rebuild must drop.
+    # A row made up for the test in July that the rebuild must drop.
     stale = spark.createDataFrame([(999999, None, None, "ZZ", None, None, "ZZ", None, None, None, None, "STALE", 2016, 7)], ARRIVALS)
-    stale.write.mode("append").partitionBy("port_of_entry", "year", "month").parquet(target)
+    append(stale, target, FACT_PARTITIONS)
+    before = files_by_partition(spark, target)
     got = backfill_month(spark, layout, 2016, 7)
     want = jobs.fact(spark, layout).where((F.col("year") == 2016) & (F.col("month") == 7))
     same_rows(got, want)
-    assert sorted(os.listdir(june)) == june_files
-    assert sorted(p for p in os.listdir(os.path.join(target, "port_of_entry=YOP")) if p.startswith("year=")) == other
+    after = files_by_partition(spark, target)
+    other = lambda files: {k: v for k, v in files.items() if k[1:] != (2016, 7)}
+    assert other(after) == other(before) and ("STALE", 2016, 7) in before.keys() - after.keys()
 
 
-def test_backfill_empties_ports_with_odd_names(spark, data_dir, scratch):
+def test_backfill_removes_ports_with_odd_names(spark, data_dir, scratch):
     layout = _layout(spark, data_dir, scratch)
     path, source = layout.source("arrival_records")
     few = os.path.join(scratch, "few")
@@ -60,9 +60,9 @@ def test_backfill_empties_ports_with_odd_names(spark, data_dir, scratch):
     target = layout.target("arrivals")
     odd = ["A&B", "\u00c91", "5% x/y", "a+b", "", None]
     stale = [(i, None, None, "ZZ", None, None, "ZZ", None, None, None, None, port, 2016, month) for i, port in enumerate(odd) for month in (6, 7)]
-    spark.createDataFrame(stale, ARRIVALS).write.mode("append").partitionBy("port_of_entry", "year", "month").parquet(target)
+    append(spark.createDataFrame(stale, ARRIVALS), target, FACT_PARTITIONS)
     same_rows(backfill_month(spark, layout, 2016, 7), jobs.fact(spark, layout).where("year = 2016 and month = 7"))
-    assert read_published(spark, target, ARRIVALS).where("month = 6").count() == len(odd)
+    assert read_published(spark, target).where("month = 6").count() == len(odd)
 
 
 def _landing_files(spark, data_dir, scratch):
@@ -79,7 +79,7 @@ def test_fact_stream_survives_restart(spark, data_dir, scratch):
     fact_path, ck = os.path.join(scratch, "fact"), os.path.join(scratch, "ck")
     for _ in range(2):  # the second run finds nothing new and changes nothing
         start_fact_stream(spark, src, ck, fact_path, dims, files_per_trigger=2).awaitTermination()
-    same_rows(read_published(spark, fact_path, ARRIVALS), fact_from_records(raw, dims))
+    same_rows(read_published(spark, fact_path), fact_from_records(raw, dims))
 
 
 def test_latest_and_count_streams(spark, data_dir, scratch):
@@ -89,4 +89,4 @@ def test_latest_and_count_streams(spark, data_dir, scratch):
     same_rows(read_latest(spark, table), latest_rows(raw))
     counts = os.path.join(scratch, "counts")
     start_port_day_count_stream(spark, src, os.path.join(scratch, "ck2"), counts, 2).awaitTermination()
-    same_rows(spark.read.parquet(counts), port_day_counts(raw))
+    same_rows(read_published(spark, counts), port_day_counts(raw))

@@ -43,8 +43,7 @@ def test_published_fact_prunes_partitions(spark, sf001, scratch):
     from pyspark.sql import functions as F
 
     from starhouse.plans.model import ARRIVALS, FACT_PARTITIONS
-    from starhouse.sources.readers import read_published
-    from starhouse.sources.writers import publish
+    from starhouse.sources.releases import publish, read_published
 
     layout = jobs.layout_for(spark, sf001)
     out = scratch + "/fact"

@@ -3,9 +3,10 @@
 import os
 
 from starhouse.plans.model import ARRIVALS, FACT_PARTITIONS
-from starhouse.sources.readers import read_delimited_export, read_published, read_source, scan_csv_inferred
-from starhouse.sources.writers import export_delimited, publish
-from starhouse.spec import Source
+from starhouse.sources.readers import read_source, scan_csv_inferred
+from starhouse.sources.releases import publish, read_published
+from starhouse.spec import Output, Source
+from tests.compare import files_by_partition
 
 
 def _write(path, text):
@@ -67,7 +68,7 @@ def test_overwrite_removes_old_rows_and_partitions(spark, scratch):
     publish(spark.createDataFrame([(1, "a"), (2, "b")], schema), out, ["p"])
     publish(spark.createDataFrame([(3, "c")], schema), out, ["p"])
     assert read_published(spark, out, schema).collect() == [(3, "c")]
-    assert sorted(n for n in os.listdir(out) if n.startswith("p=")) == ["p=c"]
+    assert list(files_by_partition(spark, out)) == [("c",)]
 
 
 def test_delimited_export_round_trip(spark, scratch):
@@ -76,27 +77,32 @@ def test_delimited_export_round_trip(spark, scratch):
     rows = [
         (1, dt.date(2016, 1, 2), 2, ' B2 "q"', 101, 102, "NY", 30, 1986, None, None, "007", 2016, 1),
         (2, dt.date(2016, 1, 3), None, "", 101, 102, "a,b", None, None, "M", dt.date(2016, 2, 1), None, 2016, 2),
+        (3, None, None, "two\nlines", None, None, "\r\n", None, None, "a\rb", None, "x/y=z", 2016, 2),
+        (4, None, None, '"', None, None, "\\", None, None, "\u00a0\u00e9\t", None, "a b", 2016, 2),
     ]
     df = spark.createDataFrame(rows, ARRIVALS)
-    out = os.path.join(scratch, "csv")
-    export_delimited(df, out, FACT_PARTITIONS)
-    back = read_delimited_export(spark, out, ARRIVALS)
-    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
-
-
-def test_write_by_format(spark, scratch):
+    for sep in ",;":
+        out = os.path.join(scratch, "csv")
+        publish(df, out, FACT_PARTITIONS, Output("text", sep))
+        assert sorted(read_published(spark, out).collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_old_times_as_text(spark, scratch):
+    """Before zones had whole offsets, times are still read back exactly."""
+    df = spark.sql("select timestamp'1743-11-01 00:00:00+00:00' as t, 1.1D as x, float(0.1) as f, double('nan') as n")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        publish(df, os.path.join(scratch, "t"), (), Output("text"))
+        back = read_published(spark, os.path.join(scratch, "t"))
+        assert back.exceptAll(df).count() == df.exceptAll(back).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_unknown_formats_are_errors():
     import pytest
 
-    from starhouse.sources.writers import write_by_format
-
-    df = spark.createDataFrame([(1, "a")], "v int, s string")
-    write_by_format(df, os.path.join(scratch, "p"), "parquet")
-    write_by_format(df, os.path.join(scratch, "c"), "csv", sep=";")
-    assert spark.read.parquet(os.path.join(scratch, "p")).collect() == [(1, "a")]
-    assert open([os.path.join(scratch, "c", f) for f in os.listdir(os.path.join(scratch, "c")) if f.endswith(".csv")][0]).read().startswith("v;s")
-    with pytest.raises(ValueError):
-        write_by_format(df, os.path.join(scratch, "x"), "orc")
-    with pytest.raises(ValueError):
-        from starhouse.spec import Source
-
-        Source("orc")
+    for kind in (Source, Output):
+        with pytest.raises(ValueError):
+            kind("orc")
