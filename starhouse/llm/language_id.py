@@ -1,9 +1,9 @@
 """Identify languages with bit-sliced Bloom filters of character n-grams.
 
 Each language has a Bloom filter of the byte n-grams that are typical for
-it. The filters are stored side by side: one table of integers in which bit
-``l`` of an entry belongs to language ``l``. The AND of an n-gram's entries
-is the bitmask of all languages that contain it. A text's n-grams are
+it. The filters are stored side by side: one table of integers for each 64
+languages, in which bit ``l`` of an entry belongs to the ``l``-th of them. The
+AND of an n-gram's entries is the bitmask of all languages that contain it. A text's n-grams are
 counted per language, the counts are corrected for the false positives that
 each filter's fill leads to, and the language with the highest share wins.
 """
@@ -25,7 +25,7 @@ from starhouse.llm.corpus import column, hash_sample
 NGRAM = 4
 TABLE_BITS = 18
 HASHES = (0x9E3779B1, 0x85EBCA77)
-MAX_LANGUAGES = 64
+TABLE_LANGUAGES = 64
 
 # ASCII letters in lower case, bytes of other characters as they are, and a
 # space for everything else.
@@ -52,27 +52,29 @@ def _padded(texts: pa.Array) -> pa.Array:
 @dataclass
 class LanguageFilters:
     languages: list[str]
-    table: np.ndarray
+    tables: list[np.ndarray]
     false_rates: np.ndarray
 
-    def masks(self, grams: np.ndarray) -> np.ndarray:
+    def masks(self, grams: np.ndarray, table: np.ndarray) -> np.ndarray:
         """For each n-gram the bitmask of the languages that contain it."""
         found = None
         for h in HASHES:
-            entry = self.table[(grams * np.uint32(h)) >> np.uint32(32 - TABLE_BITS)]
+            entry = table[(grams * np.uint32(h)) >> np.uint32(32 - TABLE_BITS)]
             found = entry if found is None else found & entry
         return found
 
     def shares(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each text (row) and language the share of the text's n-grams
         that the language contains, without false positives."""
-        masks = self.masks(_ngrams(data))
+        grams = _ngrams(data)
         ends = np.maximum(offsets[1:] - NGRAM + 1, offsets[:-1])
         bounds = np.stack([offsets[:-1], ends], 1).ravel()
         total = np.maximum(ends - offsets[:-1], 1)
         shares = np.empty((len(total), len(self.languages)))
         for l, rate in enumerate(self.false_rates):
-            hits = count_between((masks >> masks.dtype.type(l)) & masks.dtype.type(1), bounds)[::2]
+            if l % TABLE_LANGUAGES == 0:
+                masks = self.masks(grams, self.tables[l // TABLE_LANGUAGES])
+            hits = count_between((masks >> masks.dtype.type(l % TABLE_LANGUAGES)) & masks.dtype.type(1), bounds)[::2]
             shares[:, l] = np.clip((hits / total - rate) / (1 - rate), 0, 1)
         return shares
 
@@ -82,8 +84,6 @@ def fit_filters(rows: pd.DataFrame, typical: float = 0.25) -> LanguageFilters:
     it uses at ``typical`` times the rate, at least, of the language that
     uses them most; those seen once are left out."""
     languages = sorted(rows["lang"].unique())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"at most {MAX_LANGUAGES} languages")
     grams, counts, owner = [], [], []
     for l, lang in enumerate(languages):
         data = np.frombuffer("  ".join(rows.loc[rows["lang"] == lang, "text"]).encode(), np.uint8)
@@ -96,13 +96,17 @@ def fit_filters(rows: pd.DataFrame, typical: float = 0.25) -> LanguageFilters:
     most = np.zeros(same.max() + 1 if len(same) else 0)
     np.maximum.at(most, same, counts)
     keep = counts >= typical * most[same]
-    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= len(languages))
-    table = np.zeros(1 << TABLE_BITS, kind)
-    for h in HASHES:
-        at = (grams[keep] * np.uint32(h)) >> np.uint32(32 - TABLE_BITS)
-        np.bitwise_or.at(table, at, np.left_shift(kind(1), owner[keep].astype(kind)))
-    fill = np.array([((table >> kind(l)) & kind(1)).mean() for l in range(len(languages))])
-    return LanguageFilters(languages, table, fill ** len(HASHES))
+    grams, owner, tables, fill = grams[keep], owner[keep], [], []
+    for begin in range(0, len(languages), TABLE_LANGUAGES):
+        count = min(len(languages) - begin, TABLE_LANGUAGES)
+        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= count)
+        mine, table = (owner >= begin) & (owner < begin + count), np.zeros(1 << TABLE_BITS, kind)
+        for h in HASHES:
+            at = (grams[mine] * np.uint32(h)) >> np.uint32(32 - TABLE_BITS)
+            np.bitwise_or.at(table, at, np.left_shift(kind(1), (owner[mine] - begin).astype(kind)))
+        tables.append(table)
+        fill += [((table >> kind(l)) & kind(1)).mean() for l in range(count)]
+    return LanguageFilters(languages, tables, np.array(fill) ** len(HASHES))
 
 
 def has_letter(data: bytes) -> bool:

@@ -107,8 +107,7 @@ def quality_rules(
     id_column: str = "doc_id",
     text_column: str = "text",
     min_words: int = 20,
-    max_repeated: float = 0.3,
-    max_symbols: float = 0.05,
+    max_repeated: float = 0.2,
     max_longest: int = 50,
 ) -> DataFrame:
     """Measure every text and decide whether to keep it.
@@ -119,12 +118,12 @@ def quality_rules(
     line), ``n_repeat_words`` (words covered by substrings of eight words or
     more that occur twice), ``longest_repeat``, ``base_failed`` (fewer than
     ``min_words`` words, or over 30 % of them repeated) and ``kept``: not
-    failed, at most ``max_repeated`` of the words covered, no repeat of over
-    ``max_longest`` words, and symbols at most ``max_symbols`` of the
-    characters in words.
+    failed, at most ``max_repeated`` of the words covered, and no repeat of over
+    ``max_longest`` words.
 
-    A NULL or empty text has no words and isn't kept. Repeated rows each
-    have a row. Other columns are ignored.
+    A NULL or empty text has no words and isn't kept. Texts of any length are
+    measured whole, repeated rows each have a row, an empty table gives none,
+    and other columns are ignored.
     """
 
     def measure(batches):
@@ -134,7 +133,6 @@ def quality_rules(
                 words, repeats = found["n_words"], found["n_repeat_words"]
                 failed = (words < min_words) | (100 * repeats > 30 * words)
                 kept = ~failed & (repeats <= max_repeated * words) & (found["longest_repeat"] <= max_longest)
-                kept &= found["n_symbols"] <= max_symbols * found["word_chars"]
                 columns = [batch.column(0)[row:end], *map(pa.array, found.values()), pa.array(failed), pa.array(kept)]
                 yield pa.record_batch(columns, ["doc_id", *found, "base_failed", "kept"])
 
