@@ -113,7 +113,7 @@ def reconcile_fact_stages(spark: SparkSession, root: str) -> DataFrame:
     from starhouse.plans.fact import typed_records
 
     layout = layout_for(spark, root)
-    return stage_counts(typed_records(spark, layout), dims(spark, layout, "states", "countries"), raw_records(spark, layout))
+    return stage_counts(typed_records(spark, layout), dims(spark, layout, "states", "countries"))
 
 
 def quarantine_rejected_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -607,9 +607,13 @@ def forecast_port_daily_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_departure_recorded(spark: SparkSession, root: str) -> DataFrame:
+    """The fact is saved first, since fitting and scoring read it several times."""
     from starhouse.plans.learning import predict_departure_recorded as predict
+    from starhouse.sources.releases import publish, read_published
 
-    return predict(_ctx(spark, root)[1])
+    layout, f = _ctx(spark, root)
+    publish(f, layout.target("departure_features"))
+    return predict(read_published(spark, layout.target("departure_features")))
 
 
 def cluster_cities_by_climate(spark: SparkSession, root: str) -> DataFrame:

@@ -98,8 +98,8 @@ def predict_departure_recorded(
     regression trained on earlier months and applied to later ones.
 
     Features: visa category, visa class, gender, port, destination state,
-    residence and citizenship countries (indexed and one-hot encoded, rare
-    values pooled), age band and month. Training and scoring are
+    residence and citizenship countries (indexed and one-hot encoded), age
+    band and month. Training and scoring are
     distributed MLlib stages. ``keep`` names further fact columns to return
     beside the score (for example the label, to evaluate the model).
     """
@@ -120,15 +120,12 @@ def predict_departure_recorded(
         }
     )
     feats = [f"__{c}" for c in cats] + ["__age_band"]
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in feats
-    ]
+    indexer = StringIndexer(inputCols=feats, outputCols=[f"{c}_ix" for c in feats], handleInvalid="keep", stringOrderType="frequencyDesc")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in feats], outputCols=[f"{c}_oh" for c in feats], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in feats] + ["__month"], outputCol="__features")
     lr = LogisticRegression(featuresCol="__features", labelCol="__label", regParam=0.01, maxIter=50)
     train = df.where(F.col("month").between(*train_months))
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
     scored = model.transform(df.where(F.col("month").between(*score_months)))
     return scored.select(
         "cic_id",

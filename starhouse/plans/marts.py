@@ -54,26 +54,17 @@ def arrivals_by_port_month(fact: DataFrame, ports: DataFrame) -> DataFrame:
 def top_ports_by_arrivals(fact: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` busiest ports; share is over all fact rows, NULL ports
     included. The ranking runs over one row per port."""
-    per_port = fact.groupBy("port_of_entry").agg(_n().alias("arrivals"))
-    total = per_port.agg(F.sum("arrivals").alias("total"))
-    ranked = (
-        per_port.where(F.col("port_of_entry").isNotNull())
-        .orderBy(F.col("arrivals").desc(), F.col("port_of_entry").asc())
-        .limit(n)
-        .withColumn("rank", F.row_number().over(Window.orderBy(F.col("arrivals").desc(), F.col("port_of_entry").asc())))
-    )
-    return _attach_total(ranked, total)
-
-
-def _attach_total(ranked: DataFrame, total: DataFrame) -> DataFrame:
-    # The total is a one-row aggregate, attached as a scalar subquery.
-    return ranked.select(
-        F.col("rank").cast("int"), "port_of_entry", "arrivals", share("arrivals", total.scalar()).alias("share")
-    )
+    per_port = _with_grand_total(fact.groupBy("port_of_entry").agg(_n().alias("arrivals")), "arrivals")
+    order = [F.col("arrivals").desc(), F.col("port_of_entry").asc()]
+    top = per_port.where(F.col("port_of_entry").isNotNull()).orderBy(*order).limit(n)
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
+    return top.select(rank, "port_of_entry", "arrivals", share("arrivals", "__total").alias("share"))
 
 
 def _with_grand_total(grouped: DataFrame, count_col: str) -> DataFrame:
-    return grouped.withColumn("__total", grouped.agg(F.sum(count_col)).scalar())
+    """Adds the sum over all groups, from the groups themselves (one row per
+    port or country), so the fact is read once."""
+    return grouped.withColumn("__total", F.sum(count_col).over(Window.partitionBy()))
 
 
 def arrivals_by_residence_country(fact: DataFrame, countries: DataFrame) -> DataFrame:
@@ -184,24 +175,13 @@ def daily_port_arrivals_rolling_7d(fact: DataFrame) -> DataFrame:
 
 
 def monthly_state_arrivals_change(fact: DataFrame) -> DataFrame:
-    """Month-over-month change per state, by joining each month's counts to
-    the previous calendar month's counts."""
-    monthly = (
-        fact.where(F.col("year").isNotNull() & F.col("month").isNotNull())
-        .groupBy("state", "year", "month")
-        .agg(_n().alias("arrivals"))
-        .withColumn("__m", F.col("year") * 12 + F.col("month") - 1)
-    )
-    prev = monthly.select(F.col("state").alias("__s"), (F.col("__m") + 1).alias("__pm"), F.col("arrivals").alias("prev_arrivals"))
-    out = monthly.join(prev, (monthly.state == prev.__s) & (monthly.__m == prev.__pm), "left")
-    return out.select(
-        "state",
-        "year",
-        "month",
-        "arrivals",
-        "prev_arrivals",
-        (F.lit(100.0) * (F.col("arrivals") - F.col("prev_arrivals")) / F.col("prev_arrivals")).alias("change_pct"),
-    )
+    """Month-over-month change per state: each month's count beside that of
+    the calendar month before, if the state has one."""
+    number = F.col("year") * 12 + F.col("month")
+    month_before = Window.partitionBy("state").orderBy(number).rangeBetween(-1, -1)
+    monthly = fact.where(F.col("year").isNotNull() & F.col("month").isNotNull()).groupBy("state", "year", "month").agg(_n().alias("arrivals"))
+    change = F.lit(100.0) * (F.col("arrivals") - F.col("prev_arrivals")) / F.col("prev_arrivals")
+    return monthly.withColumn("prev_arrivals", F.sum("arrivals").over(month_before)).withColumn("change_pct", change)
 
 
 def port_rank_within_state(fact: DataFrame) -> DataFrame:
