@@ -43,11 +43,13 @@ def check_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def _stacked_fact_keys(fact: DataFrame, keys: Sequence[ForeignKey]) -> DataFrame:
+def stacked_keys(fact: DataFrame, keys: Sequence[ForeignKey], *more: str) -> DataFrame:
+    """``(fact_column, value)`` and ``more`` columns: one row per key of each
+    fact row."""
     pairs = F.explode(
         F.array(*[F.struct(F.lit(k.column).alias("fact_column"), as_text(quoted(k.column)).alias("value")) for k in keys])
     ).alias("p")
-    return fact.select(pairs).select("p.fact_column", "p.value")
+    return fact.select(pairs, *more).select("p.fact_column", "p.value", *more)
 
 
 def _stacked_dim_keys(keys: Sequence[ForeignKey], dims: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,24 +73,25 @@ def _key_table(spark_df: DataFrame, fact_table: str, keys: Sequence[ForeignKey])
     )
 
 
-def orphan_values(fact: DataFrame, keys: Sequence[ForeignKey], dims: Mapping[str, DataFrame]) -> DataFrame:
-    """``(fact_column, dim_table, orphan_value, fact_rows)``: every fact value
-    of each key with no equal dimension value, NULL included, with the number
-    of fact rows holding it. Values are compared as text, which is exact for
-    integers and strings."""
-    counted = _stacked_fact_keys(fact, keys).groupBy("fact_column", "value").agg(F.count(F.lit(1)).alias("fact_rows"))
-    key_dims = counted.sparkSession.createDataFrame(
-        [(k.column, k.dim_table) for k in keys], "fact_column string, dim_table string"
-    )
-    counted = counted.join(F.broadcast(key_dims), "fact_column")
-    dim_keys = _stacked_dim_keys(keys, dims)
-    cond = (
+def without_member(values: DataFrame, keys: Sequence[ForeignKey], dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Those of ``values`` (``fact_column``, ``value`` and any more columns)
+    that no dimension of their key has, with ``dim_table``. NULL is in none.
+    Values are compared as text, which is exact for integers and strings."""
+    key_dims = values.sparkSession.createDataFrame([(k.column, k.dim_table) for k in keys], "fact_column string, dim_table string")
+    same = (
         (F.col("fact_column") == F.col("dim_fact_column"))
         & (F.col("dim_table") == F.col("dim_dim_table"))
         & (F.col("value") == F.col("dim_value"))
     )
-    orphans = counted.join(dim_keys, cond, "left_anti")
-    return orphans.select("fact_column", "dim_table", F.col("value").alias("orphan_value"), "fact_rows")
+    return values.join(F.broadcast(key_dims), "fact_column").join(_stacked_dim_keys(keys, dims), same, "left_anti")
+
+
+def orphan_values(fact: DataFrame, keys: Sequence[ForeignKey], dims: Mapping[str, DataFrame]) -> DataFrame:
+    """``(fact_column, dim_table, orphan_value, fact_rows)``: every fact value
+    of each key with no equal dimension value, NULL included, with the number
+    of fact rows holding it."""
+    counted = stacked_keys(fact, keys).groupBy("fact_column", "value").agg(F.count(F.lit(1)).alias("fact_rows"))
+    return without_member(counted, keys, dims).select("fact_column", "dim_table", F.col("value").alias("orphan_value"), "fact_rows")
 
 
 def check_foreign_keys(

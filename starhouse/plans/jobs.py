@@ -578,6 +578,22 @@ def publish_warehouse_by_format(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def audit_fact_by_landing_day(spark: SparkSession, root: str) -> DataFrame:
+    """What an audit of the fact finds after each day's landings, from the
+    summaries of what every day has added."""
+    from starhouse.functions import utc_date
+    from starhouse.plans.audit_log import audit_after_each_load, load_summary
+    from starhouse.plans.fact import first_landings
+    from starhouse.sources.releases import publish, read_published
+
+    layout = layout_for(spark, root)
+    raw, d = raw_records(spark, layout), dims(spark, layout, "states", "countries", "visa", "ports", "demographics")
+    target = layout.target("arrivals_daily_audit")
+    publish(load_summary(first_landings(raw, d).withColumnRenamed("landed_day", "load"), FACT.audit, "load"), target)
+    report = audit_after_each_load(read_published(spark, target), raw.select(utc_date("landed_at").alias("load")), FACT.audit, d, FACT.name)
+    return report.select(F.col("load").alias("landed_day"), "check_name", "subject", "observed", "passed")
+
+
 def suggest_code_repairs(spark: SparkSession, root: str) -> DataFrame:
     """The likely meaning of every unknown code in the typed records."""
     from starhouse.plans.fact import typed_records
