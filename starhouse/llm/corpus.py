@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from starhouse.session import run_dir
 
-# Some 100 MB in each executor at most.
-BROADCAST_ROWS = 2_000_000
+# As Spark holds a broadcast table, some 100 MB in each executor at most.
+BROADCAST_BYTES = 32_000_000
 
 
 def column(name: str) -> Column:
@@ -26,9 +26,21 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 
 
 def small(table: DataFrame) -> DataFrame:
-    """A saved table of a few numbers a row, for a join: broadcast within
-    ``BROADCAST_ROWS``, beyond it joined by shuffle."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    """A saved table for a join: broadcast if its values have at most
+    ``BROADCAST_BYTES``, else joined by shuffle."""
+    sized = {"string", "binary"}
+    widths = [F.coalesce(F.octet_length(column(f.name)), F.lit(0)) if f.dataType.typeName() in sized else F.lit(8) for f in table.schema]
+    size = table.agg(F.sum(sum(widths, F.lit(0)))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
+def judged(docs: DataFrame, judge, condition: str) -> DataFrame:
+    """The rows of ``docs`` for which ``condition`` holds on the result of
+    ``judge``, an operator that decides row by row. Each row travels with its
+    verdict, in place of its id, so nothing is joined."""
+    whole = F.struct(*[column(c).alias(f"c{i}") for i, c in enumerate(docs.columns)])
+    verdicts = judge(docs.select(whole.alias("doc_id"), "text")).where(condition)
+    return verdicts.select(*[F.col(f"doc_id.c{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def hash_sample(df: DataFrame, keys: list[Column], rows: int) -> DataFrame:

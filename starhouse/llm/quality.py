@@ -107,7 +107,7 @@ def quality_rules(
     id_column: str = "doc_id",
     text_column: str = "text",
     min_words: int = 20,
-    max_repeated: float = 0.2,
+    max_repeated: float = 0.25,
     max_longest: int = 50,
 ) -> DataFrame:
     """Measure every text and decide whether to keep it.

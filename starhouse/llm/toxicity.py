@@ -14,7 +14,7 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,27 +116,28 @@ def toxic_documents(
     ``offending`` the sentences that are more likely toxic than not, as
     character positions ``begin`` and ``end`` with their own ``score``.
     A NULL or empty text scores 0. Labels that are NULL are ignored, and an
-    id with several labels counts as toxic if one of them is. Without
+    id or text with several labels counts as toxic if one of them is. Without
     labels of both kinds every score is 0. Repeated rows each have a row;
     other columns are ignored.
     """
     known = labels.select(column(id_column).alias("id"), column(label_column).cast("int").alias("label")).dropna()
     known = hash_sample(known.groupBy("id").agg(F.max("label").alias("label")), [F.col("id")], sample_rows)
     texts = examples.select(column(id_column).alias("id"), column(text_column).alias("text")).where("text is not null")
-    rows: pd.DataFrame = texts.join(F.broadcast(known), "id").select("text", "label").toPandas().drop_duplicates("text")
-    shared = documents.sparkSession.sparkContext.broadcast(fit_sentences(rows["text"].tolist(), rows["label"].to_numpy(float)))
+    rows = texts.join(F.broadcast(known), "id").select("text", "label").toPandas().groupby("text")["label"].max()
+    shared = documents.sparkSession.sparkContext.broadcast(fit_sentences(rows.index.tolist(), rows.to_numpy(float)))
+
+    sentences = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
     def score(batches):
         for batch in batches:
-            spans = [shared.value.spans(t) if t else [] for t in batch["text"]]
-            scores = np.array([noisy_or(s[2] for s in found) for found in spans])
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "score": scores,
-                "predicted": (scores >= threshold).astype(np.int32),
-                "offending": [[{"begin": b, "end": e, "score": p} for b, e, p in found if p > 0.5] for found in spans],
-            })
+            spans = [shared.value.spans(t) if t else [] for t in batch.column(1).to_pylist()]
+            scores = np.array([noisy_or(s[2] for s in found) for found in spans], float)
+            offending = [[{"begin": b, "end": e, "score": p} for b, e, p in found if p > 0.5] for found in spans]
+            yield pa.record_batch(
+                [batch.column(0), pa.array(scores), pa.array((scores >= threshold).astype(np.int32)), pa.array(offending, sentences)],
+                ["doc_id", "score", "predicted", "offending"],
+            )
 
     docs = documents.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(score, f"doc_id {kind}, score double, predicted int, offending array<struct<begin:int,end:int,score:double>>")
+    return docs.mapInArrow(score, f"doc_id {kind}, score double, predicted int, offending array<struct<begin:int,end:int,score:double>>")

@@ -34,7 +34,7 @@ def measures(text):
                 n += 1
             longest = max(longest, n)
     failed = len(words) < 20 or 100 * len(hit) > 30 * len(words)
-    kept = not failed and len(hit) <= 0.2 * len(words) and longest <= 50
+    kept = not failed and len(hit) <= 0.25 * len(words) and longest <= 50
     return len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(hit), failed, kept
 
 
