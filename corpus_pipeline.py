@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.corpus import saved, small
+from starhouse.llm.corpus import judged, saved, small
 from starhouse.llm.decontamination import contaminated_documents
 from starhouse.llm.jaccard_join import similar_documents
 from starhouse.llm.piece_codec import encoded_documents
@@ -42,11 +42,13 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return without(docs, quality_rules(keyed(docs)).where("not kept"))
+    """Texts that are too short or repeat too much go."""
+    return judged(docs, quality_rules, "kept")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return without(docs, toxic_documents(keyed(docs), docs, table(spark, folder, "labels")).where("predicted = 1"))
+    """Texts go that are toxic by a model of the labelled ones among them."""
+    return judged(docs, lambda rows: toxic_documents(rows, docs, table(spark, folder, "labels")), "predicted = 0")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -66,10 +68,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Texts with a passage of a benchmark item go."""
     return without(docs, contaminated_documents(keyed(docs), table(spark, folder, "benchmark")).where("n_hit > 0"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The token ids of each text."""
     return encoded_documents(docs, tokenizer_path(PIECE_MODEL)).select("doc_id", "ids")
 
 
