@@ -1,18 +1,20 @@
 """Exact similarity join of documents on word shingles.
 
 Two documents are linked when the Jaccard similarity of their shingle sets
-reaches a threshold. The join finds all links through token combinations:
+reaches a threshold. The join finds all links through prefixes:
 
 * Equal sets are one *node*; copies never meet each other in a join.
-* Shingles that recur in many documents (boiler-plate passages) form the
-  frequent class, all others the rare class.
-* Each node's rare tokens are dealt by hash into a few more slots than a
-  linked partner can differ in. Some slot then holds the same tokens in both
-  nodes, and the combination of all tokens of a slot is what gets indexed; a
-  slot with one token is a single-token key. Passages that many documents
-  share don't produce such keys, because their tokens are frequent.
-* A node with too few rare tokens for this guarantee extends its keys to all
-  of its tokens, frequent ones included.
+* All shingles have one order, the rare ones first. A linked partner lacks so
+  few of a set's tokens that the two share some of its first ones, its
+  prefix; only prefixes are indexed.
+* Tokens of the rare class are keys on their own. Rarity is counted exactly,
+  level by level: a level is a range of token hashes, and a node takes part
+  only in the levels that its prefix reaches. A token that no other node has
+  is no key at all, so most texts without a partner have no keys.
+* Shingles that recur in many documents (boiler-plate passages, large groups
+  of near copies) come last, as the frequent classes. A prefix that reaches
+  them is extended by one token for each class it touches; two linked nodes
+  then share two tokens of one class, and such pairs are the keys.
 * Nodes that share a key are candidates. They are gathered in families, and
   every pair inside a family is verified on the full sets; families are cut
   into blocks, and each pair of blocks is one task's work.
@@ -23,21 +25,25 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.batches import ASCII_LOWER, ASCII_SPACE, mix, span_hashes, text_blocks, word_spans
 from starhouse.llm.corpus import column, saved, small
 from starhouse.operators.components import connected_components
 
-# The frequent class: shingles counted in at least so many documents, and no
-# more than so many of them (8 bytes each in every task).
+# The frequent classes: shingles counted in at least so many documents, and no
+# more than so many of them (12 bytes each in every task).
 FREQUENT_DOCUMENTS = 48
 FREQUENT_TOKENS = 1_000_000
 # Tokens that a task counts at a time.
 COUNTED_TOKENS = 1_000_000
-# Nodes of a family that are compared in one task at a time.
+# Nodes of a family, and shingles in them, that are compared in one task at a
+# time (a block has more only if a single text has).
 BLOCK_NODES = 1000
+BLOCK_SHINGLES = 2_000_000
+# Width of a level, as a multiple of the share of tokens that a prefix takes.
+LEVEL_PREFIXES = 2.5
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,55 +68,55 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return tokens[keep], np.concatenate([[0], np.cumsum(keep)])[begin]
 
 
-def _bands(threshold: float, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Largest set size of each size band, the number of slots there, and how
-    many slots are equal at least. A linked pair belongs to the band of its
-    smaller set, whose partner differs in at most (1 - threshold) / threshold
-    of its size. The lower the threshold, the fewer tokens a slot has, and
-    narrow bands and some more equal slots make up for slots left empty."""
-    step = min(1.4, max(1.1, threshold / (1 - threshold + 1e-9) / 3.4))
-    tops = [1]
-    while tops[-1] < largest:
-        tops.append(max(tops[-1] + 1, int(tops[-1] * step)))
-    tops = np.array(tops)
-    differing = np.floor(tops * (1 - threshold) / threshold + 1e-9).astype(np.int64)
-    spare = 0.12 if threshold < 0.88 else 0.0
-    equal = 1 + np.maximum(2, np.ceil(spare * differing).astype(np.int64))
-    return tops, differing + equal, equal
-
-
-def _slot_keys(tokens: np.ndarray, slots: int, salt: int) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the filled slots and the key of each one's combination."""
-    slot = ((tokens >> np.uint64(32)) * np.uint64(slots)) >> np.uint64(32)
-    head = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]])) if len(slot) else np.zeros(0, np.int64)
-    filled = slot[head]
-    content = np.add.reduceat(mix(tokens + np.uint64(7)), head) if len(head) else np.zeros(0, np.uint64)
-    return filled, mix(content + mix(filled + np.uint64(slots * 4 + salt << 20)))
-
-
-def combination_keys(tokens: np.ndarray, frequent: np.ndarray, threshold: float) -> np.ndarray:
-    """The index keys of one set. Any two sets that reach ``threshold``
-    share at least one."""
-    n = len(tokens)
-    if not n:
-        return np.zeros(0, np.uint64)
-    tops, slots, equal = _bands(threshold, n)
-    rare, keys = tokens[~frequent], []
-    for band in range(int(np.searchsorted(tops, int(np.ceil(threshold * n - 1e-9)))), int(np.searchsorted(tops, n)) + 1):
-        count = int(slots[band])
-        filled, found = _slot_keys(rare, count, 0)
-        keys.append(found)
-        if count - len(filled) >= equal[band]:  # the equal slots may all be empty ones
-            filled, found = _slot_keys(tokens, count, 1)
-            keys.append(found)
-            if count - len(filled) >= equal[band]:
-                empty = np.setdiff1d(np.arange(count, dtype=np.uint64), filled)
-                keys.append(mix(empty + np.uint64(count * 4 + 2 << 20)))
-    return np.concatenate(keys)
-
-
-def _frequent_tokens(docs: DataFrame, width: int) -> np.ndarray:
-    """Shingles of the frequent class, sorted. Each task counts a block of
+def _classes(size: int) -> int:
+    """How many frequent classes a set of this size tells apart: a power of
+    two, so the classes of a larger set are parts of a smaller one's."""
+    return 1 << max(0, (size // 8).bit_length() - 1)
+
+
+def _pair_keys(tokens: np.ndarray, size: int, missing: int) -> np.ndarray:
+    """Keys of the pairs within each class of a prefix of ``tokens``, the
+    frequent ones of a set of ``size`` in their order. The prefix ends where
+    a partner that lacks ``missing`` of its tokens must share a pair, also
+    by the finer classes of a partner of up to twice the size."""
+    spread = mix(tokens + np.uint64(7))
+    fine = spread & np.uint64(_classes(2 * size) - 1)
+    opened = np.zeros(len(tokens), np.int64)
+    opened[np.unique(fine, return_index=True)[1]] = 1
+    length = int(np.searchsorted(np.cumsum(1 - opened), missing + 1)) + 1
+    spread = spread[:length]
+    spread = spread[np.lexsort((spread, spread & np.uint64(_classes(size) - 1)))]
+    own, keys = spread & np.uint64(_classes(size) - 1), []
+    for apart in range(1, len(own)):
+        same = own[apart:] == own[:-apart]
+        if not same.any():
+            break
+        keys.append(mix(spread[:-apart][same] * np.uint64(3) + mix(spread[apart:][same])))
+    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+
+
+def prefix(tokens: np.ndarray, rank: np.ndarray, threshold: float) -> tuple[np.ndarray, int, int, np.ndarray]:
+    """What one set, sorted, is indexed by: its rare tokens up to the end of
+    the level in which its prefix ends; how many of them are in earlier
+    levels; how many of the last level the prefix may leave out, the most
+    frequent ones; and the keys of its pairs of frequent tokens. ``rank`` is
+    the place of each token among the frequent ones, -1 for rare ones."""
+    rare = tokens[rank < 0]
+    missing = len(tokens) - int(np.ceil(threshold * len(tokens) - 1e-9))
+    if len(rare) <= missing:
+        frequent = np.flatnonzero(rank >= 0)
+        frequent = tokens[frequent[np.argsort(rank[frequent])]]
+        return rare, len(rare), 0, _pair_keys(frequent, len(tokens), missing - len(rare))
+    width = int(min(1.0, LEVEL_PREFIXES * (1 - threshold) + 1e-3) * 2**64)
+    level = int(rare[missing]) // width
+    begin, end = np.searchsorted(rare, np.array([level * width, min((level + 1) * width, 2**64 - 1)], np.uint64))
+    end = len(rare) if (level + 1) * width >= 2**64 else int(end)
+    return rare[:end], int(begin), end - missing - 1, np.zeros(0, np.uint64)
+
+
+def _frequent_tokens(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of the frequent classes, sorted, and the place of each in the
+    order from the least to the most frequent. Each task counts a block of
     documents at a time and reports what occurs three times or more in it."""
 
     def often(tokens):
@@ -131,49 +137,75 @@ def _frequent_tokens(docs: DataFrame, width: int) -> np.ndarray:
 
     counted = docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     top = counted.where(F.col("n") >= FREQUENT_DOCUMENTS).orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS)
-    return np.sort(top.select("token").toPandas()["token"].to_numpy(np.int64).view(np.uint64))
+    found = top.toPandas()
+    tokens = found["token"].to_numpy(np.int64).view(np.uint64)
+    rank = np.arange(len(tokens), dtype=np.int32)[::-1]
+    order = np.argsort(tokens)
+    return tokens[order], rank[order]
 
 
-def _is_frequent(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def _ranks(tokens: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Places of tokens among the frequent ones, -1 for all others."""
     if not len(frequent):
-        return np.zeros(len(tokens), bool)
+        return np.full(len(tokens), -1, np.int32)
     at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-    return frequent[at] == tokens
+    return np.where(frequent[at] == tokens, rank[at], np.int32(-1))
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    ends = np.concatenate([[0], np.cumsum([len(x) for x in arrays])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays).view(np.int64)))
 
 
 def _nodes(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """``(doc_id, text_key, n_shingles, node, keys)`` for each document."""
+    """``(doc_id, text_key, n_shingles, node, tokens, sure, spare, pairs)``
+    for each document; the last four are its :func:`prefix`."""
     shared = docs.sparkSession.sparkContext.broadcast(_frequent_tokens(docs, width))
 
     def index(batches):
         for batch in batches:
             for row, end, data, offsets in text_blocks(batch.column(2)):
                 tokens, first = shingle_sets(data, offsets, width)
-                frequent = _is_frequent(tokens, shared.value)
+                rank = _ranks(tokens, *shared.value)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens))])
                 sizes = np.diff(first)
                 nodes = mix(sums[first[1:]] - sums[first[:-1]] + sizes.astype(np.uint64))
-                keys = [combination_keys(tokens[a:b], frequent[a:b], threshold) for a, b in zip(first[:-1], first[1:])]
-                ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
+                rare, sure, spare, pairs = zip(*[prefix(tokens[a:b], rank[a:b], threshold) for a, b in zip(first[:-1], first[1:])])
                 yield pa.record_batch(
                     [
                         batch.column(0)[row:end],
                         batch.column(1)[row:end],
                         pa.array(sizes),
                         pa.array(nodes.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64))),
+                        _lists(rare),
+                        pa.array(sure, pa.int32()),
+                        pa.array(spare, pa.int32()),
+                        _lists(pairs),
                     ],
-                    ["doc_id", "text_key", "n_shingles", "node", "keys"],
+                    ["doc_id", "text_key", "n_shingles", "node", "tokens", "sure", "spare", "pairs"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    return keyed.mapInArrow(index, f"doc_id {kind}, text_key long, n_shingles long, node long, keys array<long>")
+    columns = "text_key long, n_shingles long, node long, tokens array<long>, sure int, spare int, pairs array<long>"
+    return keyed.mapInArrow(index, f"doc_id {kind}, {columns}")
+
+
+def _keys(nodes: DataFrame) -> DataFrame:
+    """``(node, key)``: the tokens and pairs of tokens in each node's prefix,
+    without tokens that no other node has."""
+    sets = nodes.groupBy("node").agg(F.first(F.struct("tokens", "sure", "spare", "pairs")).alias("prefix")).select("node", "prefix.*")
+    tokens = sets.select("node", "sure", "spare", F.posexplode("tokens").alias("place", "key"))
+    tokens = tokens.select("node", "key", F.when(F.col("place") >= F.col("sure"), F.col("spare")).otherwise(-1).alias("spare"))
+    counts = tokens.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    level = Window.partitionBy("node", "spare").orderBy(F.desc("n"), "key")
+    single = tokens.join(counts, "key").withColumn("place", F.row_number().over(level)).where("place > spare")
+    return single.select("node", "key").unionByName(sets.select("node", F.explode("pairs").alias("key")))
 
 
 def _families(nodes: DataFrame) -> DataFrame:
     """``(node, family)`` of nodes that share a key with another node."""
-    keys = nodes.select("node", F.explode("keys").alias("key"))
+    keys = saved(_keys(nodes), "prefix-keys")
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key", "low")
     pairs = keys.join(small(saved(shared, "shared-keys")), "key").where("node > low").select("node", "low").distinct()
     return connected_components(pairs).withColumnRenamed("component", "family")
@@ -225,11 +257,13 @@ def _links(docs: DataFrame, nodes: DataFrame, width: int, threshold: float) -> D
     together, and how many documents with other texts each node links to
     within one comparison."""
     families = saved(_families(nodes), "families")
-    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
-    owners = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("one"), F.count(F.lit(1)).alias("copies"))
-    members = owners.join(families, "node").join(sizes, "family").select(
-        "node", "family", "copies", F.col("one.doc_id").alias("owner_id"), F.col("one.text_key").alias("text_key"),
-        F.ceil(F.col("members") / BLOCK_NODES).cast("int").alias("blocks"),
+    owners = nodes.groupBy("node").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("one"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("size")
+    )
+    owners = owners.join(families, "node")
+    parts = F.greatest(F.count(F.lit(1)) / BLOCK_NODES, F.sum("size") / BLOCK_SHINGLES)
+    members = owners.join(owners.groupBy("family").agg(F.ceil(parts).cast("int").alias("blocks")), "family").select(
+        "node", "family", "copies", F.col("one.doc_id").alias("owner_id"), F.col("one.text_key").alias("text_key"), "blocks",
     )
     members = small(saved(members, "family-members"))
     texts = docs.withColumn("text_key", F.xxhash64("text")).join(members, "text_key").where(F.col("doc_id").eqNullSafe(F.col("owner_id")))
@@ -263,7 +297,11 @@ def similar_documents(
     with). A NULL or wordless text has an empty set and no links. Repeated
     rows are linked with each other; a NULL id takes part in links but never
     names a group unless the group has no other. Other columns are ignored.
+    An empty table has no rows in the result, and texts of any length are
+    taken whole. The threshold must be over 0.5.
     """
+    if not 0.5 < threshold <= 1:
+        raise ValueError(f"threshold {threshold} is not over 0.5 and up to 1")
     docs = documents.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
     nodes = saved(_nodes(docs, width, threshold), "shingle-nodes")
     links = saved(_links(docs, nodes.where("n_shingles > 0"), width, threshold), "links")

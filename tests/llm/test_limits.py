@@ -4,6 +4,11 @@ measures against brute force. All texts here are made up for the tests."""
 import random
 import re
 
+import numpy as np
+import pytest
+
+from starhouse.llm import jaccard_join
+from starhouse.llm.jaccard_join import prefix, similar_documents
 from starhouse.llm.language_id import identified_languages
 from starhouse.llm.quality import quality_rules
 
@@ -50,3 +55,44 @@ def test_quality_equals_brute_force(spark):
     got = {x.doc_id: (x.n_words, x.word_chars, x.n_symbols, x.n_dup_lines, x.n_repeat_words, x.base_failed, x.kept) for x in quality_rules(df).collect()}
     assert got == {i: measures(t or "") for i, t in enumerate([*texts, None])}
     assert {True, False} == {k[-1] for k in got.values() if not k[-2]}
+
+
+@pytest.mark.parametrize("threshold", [0.9, 0.8, 0.6])
+def test_linked_sets_share_a_key(threshold):
+    """Whatever tokens are frequent, and wherever two sets differ."""
+    r = np.random.default_rng(4)
+    for trial in range(1500):
+        size = int(r.integers(2, 400 if trial % 3 else 30))
+        tokens = r.integers(0, 2**64 - 1, 2 * size, np.uint64, endpoint=True)
+        frequent = r.random(2 * size) < r.choice([0, 0.5, 0.95, 1])
+        rank = dict(zip(tokens.tolist(), np.where(frequent, r.permutation(2 * size), -1).tolist()))
+        common = int(r.integers(np.ceil(threshold * size), size + 1))
+        other = int(r.integers(common, max(common, int(common / threshold - size + common)) + 1))
+        if common < threshold * (size + other - common):
+            continue
+        sets = np.sort(tokens[:size]), np.sort(np.concatenate([tokens[size - common : size], tokens[size : size + other - common]]))
+        (a, sure_a, spare_a, pairs_a), (b, sure_b, spare_b, pairs_b) = (
+            prefix(s, np.array([rank[t] for t in s.tolist()]), threshold) for s in sets
+        )
+        shared = np.intersect1d(a, b)
+
+        def singles(rare, sure, spare):  # only shared tokens are found in both sets; the last in order may go
+            late = [t for t in rare[sure:].tolist() if t in shared]
+            return {*rare[:sure].tolist(), *late[: max(0, len(late) - spare)]}
+
+        assert singles(a, sure_a, spare_a) & singles(b, sure_b, spare_b) or np.intersect1d(pairs_a, pairs_b).size
+
+
+def test_large_group_of_near_copies(spark, monkeypatch):
+    """All shingles are frequent, and the family is compared in blocks."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 3000)
+    r, texts = random.Random(2), []
+    base = [[f"{name}{i}" for i in range(90)] for name in "ab"]
+    for i in range(160):
+        words = list(base[i % 2])
+        words[r.randrange(90)] = f"z{i}"
+        texts.append(" ".join(words))
+    got = similar_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    sets = [{tuple(w[k : k + 5]) for k in range(86)} for w in map(str.split, texts)]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    assert {x.doc_id: (x.component_id, x.n_links) for x in got.collect()} == {i: (i % 2, n) for i, n in enumerate(links)}
