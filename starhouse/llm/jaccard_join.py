@@ -43,7 +43,7 @@ COUNTED_TOKENS = 1_000_000
 BLOCK_NODES = 1000
 BLOCK_SHINGLES = 2_000_000
 # Width of a level, as a multiple of the share of tokens that a prefix takes.
-LEVEL_PREFIXES = 2.5
+LEVEL_PREFIXES = 1.5
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
