@@ -342,6 +342,28 @@ def port_city_parse(spark: SparkSession, root: str) -> DataFrame:
     return parse(d["ports"], d["states"])
 
 
+def build_port_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Publish, for planners, each port's arrivals beside its city's people
+    and airports."""
+    from starhouse.plans.lookups import port_profile
+    from starhouse.sources.releases import publish, read_published
+
+    layout, f = _ctx(spark, root)
+    d = dims(spark, layout, "ports", "states", "demographics", "airport_codes")
+    publish(port_profile(f, *d.values()), layout.target("port_profile"))
+    return read_published(spark, layout.target("port_profile"))
+
+
+def airport_climate(spark: SparkSession, root: str) -> DataFrame:
+    """Typical temperatures at every US airport, from the nearest city."""
+    from starhouse.operators.transforms import filter_equals, trim_strings
+    from starhouse.plans import climate
+
+    path, source = layout_for(spark, root).source("airport_directory")
+    airports = filter_equals(trim_strings(read_source(spark, path, source)), "iso_country", "US")
+    return climate.airport_climate(airports, climate.monthly_profiles(_temperature(spark, root)))
+
+
 # ------------------------------------------------------------ raw records
 def _raw(spark: SparkSession, root: str) -> DataFrame:
     return raw_records(spark, layout_for(spark, root))
@@ -531,6 +553,34 @@ def visitors_present_by_state_day(spark: SparkSession, root: str) -> DataFrame:
     return present(stays, date(2016, 1, 1), date(2016, 12, 31))
 
 
+def person_days_in_country(spark: SparkSession, root: str) -> DataFrame:
+    """Days of 2016 that each person spent in the country, under whatever
+    admission numbers, by the newest version of each record."""
+    from datetime import date
+
+    from starhouse.functions import sas_days_to_date
+    from starhouse.plans.presence import person_days_present
+    from starhouse.plans.records import latest_record_per_cicid as latest
+
+    days = latest(_raw(spark, root)).select("cicid", sas_days_to_date("arrdate").alias("arrival_date"), sas_days_to_date("depdate").alias("departure_date"))
+    persons = link_traveller_records(spark, root).select("cicid", "person_id")
+    return person_days_present(persons.join(days.distinct(), "cicid", "left"), date(2016, 1, 1), date(2016, 12, 31))
+
+
+def publish_research_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish arrival counts in which every cell holds ten travellers or more,
+    by the newest version of each record."""
+    from starhouse.plans import research
+    from starhouse.plans.records import latest_record_per_cicid as latest
+    from starhouse.sources.releases import publish, read_published
+
+    layout = layout_for(spark, root)
+    records = research.countable_records(latest(raw_records(spark, layout)), dims(spark, layout, "states", "countries"))
+    publish(records, layout.target("research_records"))
+    research.publish_research_counts(read_published(spark, layout.target("research_records")), layout.target("research_counts"))
+    return read_published(spark, layout.target("research_counts"))
+
+
 def build_fact_carrier_days(spark: SparkSession, root: str) -> DataFrame:
     """Publish the ports and, from its definition, the fact of air traffic per
     carrier, port and day, with their audit."""
