@@ -28,8 +28,8 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def small(table: DataFrame) -> DataFrame:
     """A saved table for a join: broadcast if its values have at most
     ``BROADCAST_BYTES``, else joined by shuffle."""
-    sized = {"string", "binary"}
-    widths = [F.coalesce(F.octet_length(column(f.name)), F.lit(0)) if f.dataType.typeName() in sized else F.lit(8) for f in table.schema]
+    sizes = {"string": F.octet_length, "binary": F.octet_length, "array": lambda c: F.size(c) * 8}
+    widths = [F.coalesce(sizes.get(f.dataType.typeName(), lambda c: F.lit(8))(column(f.name)), F.lit(0)) for f in table.schema]
     size = table.agg(F.sum(sum(widths, F.lit(0)))).first()[0] or 0
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 

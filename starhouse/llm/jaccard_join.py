@@ -10,14 +10,18 @@ reaches a threshold. The join finds all links through prefixes:
 * Tokens of the rare class are keys on their own. Rarity is counted exactly,
   level by level: a level is a range of token hashes, and a node takes part
   only in the levels that its prefix reaches. A token that no other node has
-  is no key at all, so most texts without a partner have no keys.
+  is no key at all, so most texts without a partner have no keys. Such tokens
+  are sorted out first, by a compact exchange of 32 bits of each.
 * Shingles that recur in many documents (boiler-plate passages, large groups
   of near copies) come last, as the frequent classes. A prefix that reaches
   them is extended by one token for each class it touches; two linked nodes
   then share two tokens of one class, and such pairs are the keys.
-* Nodes that share a key are candidates. They are gathered in families, and
-  every pair inside a family is verified on the full sets; families are cut
-  into blocks, and each pair of blocks is one task's work.
+* Nodes that share a key are candidates. The smallest node of a key is its
+  centre, and all nodes of its keys are the centre's family. So two candidates
+  are in one family at least, while chains of candidates are never followed.
+  Every pair inside a family is verified on the full sets, in the first of the
+  families that both are in; families are cut into blocks, and each pair of
+  blocks is one task's work.
 """
 
 from __future__ import annotations
@@ -42,6 +46,10 @@ COUNTED_TOKENS = 1_000_000
 # time (a block has more only if a single text has).
 BLOCK_NODES = 1000
 BLOCK_SHINGLES = 2_000_000
+# Token hashes are exchanged in so many groups (a power of two), and the shared
+# ones are marked in a table of at most so many bits.
+TOKEN_GROUPS = 1024
+SHARED_BITS = 1 << 28
 # Width of a level, as a multiple of the share of tokens that a prefix takes.
 LEVEL_PREFIXES = 2.5
 
@@ -191,10 +199,77 @@ def _nodes(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     return keyed.mapInArrow(index, f"doc_id {kind}, {columns}")
 
 
+def _shared_tokens(nodes: DataFrame) -> np.ndarray:
+    """A table of bits, packed, in which :func:`_marked` finds every token
+    that two or more rows of ``nodes`` have, and few others."""
+    total = nodes.agg(F.sum("n_shingles")).first()[0] or 0
+    bits = min(max(1 << int(total).bit_length(), 8 * TOKEN_GROUPS), SHARED_BITS) // TOKEN_GROUPS
+
+    def dealt(held):
+        tokens = np.concatenate(held)
+        group = (tokens & np.uint64(TOKEN_GROUPS - 1)).astype(np.int32)
+        order = np.argsort(group, kind="stable")
+        rest = (tokens[order] // np.uint64(TOKEN_GROUPS)).astype(np.uint32)
+        ends = np.searchsorted(group[order], np.arange(TOKEN_GROUPS + 1))
+        parts = [(g, rest[a:b].tobytes()) for g, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if b > a]
+        groups, hashes = zip(*parts) if parts else ((), ())
+        return pa.record_batch([pa.array(groups, pa.int32()), pa.array(hashes, pa.binary())], ["group", "hashes"])
+
+    def deal(batches):
+        held = []
+        for batch in batches:
+            held.append(batch.column(0).flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+            if sum(map(len, held)) >= COUNTED_TOKENS:
+                yield dealt(held)
+                held = []
+        if held:
+            yield dealt(held)
+
+    def mark(part: pd.DataFrame) -> pd.DataFrame:
+        hashes = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in part["hashes"]]))
+        marks = np.zeros(bits, bool)
+        marks[hashes[1:][hashes[1:] == hashes[:-1]] % np.uint32(bits)] = True
+        return pd.DataFrame({"group": part["group"].iloc[:1], "marks": [np.packbits(marks).tobytes()]})
+
+    marked = nodes.select("tokens").mapInArrow(deal, "group int, hashes binary").groupBy("group").applyInPandas(mark, "group int, marks binary")
+    table = np.zeros((TOKEN_GROUPS, bits // 8), np.uint8)
+    for row in marked.toLocalIterator():
+        table[row.group] = np.frombuffer(row.marks, np.uint8)
+    return table
+
+
+def _marked(tokens: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Whether each token is marked in a table of :func:`_shared_tokens`."""
+    group, rest = tokens & np.uint64(TOKEN_GROUPS - 1), (tokens // np.uint64(TOKEN_GROUPS)).astype(np.uint32)
+    at = rest % np.uint32(8 * table.shape[1])
+    return (table[group, at >> np.uint32(3)] >> (np.uint32(7) - (at & np.uint32(7))).astype(np.uint8)) & np.uint8(1) > 0
+
+
+def _shared_prefixes(nodes: DataFrame) -> DataFrame:
+    """``(node, tokens, sure, spare, pairs)`` of ``nodes``, with hardly any
+    tokens that only one row has."""
+    shared = nodes.sparkSession.sparkContext.broadcast(_shared_tokens(nodes))
+
+    def keep(batches):
+        for batch in batches:
+            lists = batch.column(1)
+            tokens = lists.flatten().to_numpy(zero_copy_only=False)
+            first = np.concatenate([[0], np.cumsum(np.diff(lists.offsets.to_numpy()))])
+            found = _marked(tokens.view(np.uint64), shared.value)
+            kept = np.concatenate([[0], np.cumsum(found)])
+            sure = kept[first[:-1] + batch.column(2).to_numpy()] - kept[first[:-1]]
+            left = pa.ListArray.from_arrays(pa.array(kept[first].astype(np.int32)), pa.array(tokens[found]))
+            yield pa.record_batch([batch.column(0), left, pa.array(sure.astype(np.int32)), *batch.columns[3:]], batch.schema.names)
+
+    columns = "node long, tokens array<long>, sure int, spare int, pairs array<long>"
+    return nodes.select("node", "tokens", "sure", "spare", "pairs").mapInArrow(keep, columns)
+
+
 def _keys(nodes: DataFrame) -> DataFrame:
     """``(node, key)``: the tokens and pairs of tokens in each node's prefix,
     without tokens that no other node has."""
-    sets = nodes.groupBy("node").agg(F.first(F.struct("tokens", "sure", "spare", "pairs")).alias("prefix")).select("node", "prefix.*")
+    prefixes = _shared_prefixes(nodes).where("size(tokens) > 0 or size(pairs) > 0")
+    sets = prefixes.groupBy("node").agg(F.first(F.struct("tokens", "sure", "spare", "pairs")).alias("prefix")).select("node", "prefix.*")
     tokens = sets.select("node", "sure", "spare", F.posexplode("tokens").alias("place", "key"))
     tokens = tokens.select("node", "key", F.when(F.col("place") >= F.col("sure"), F.col("spare")).otherwise(-1).alias("spare"))
     counts = tokens.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -204,15 +279,16 @@ def _keys(nodes: DataFrame) -> DataFrame:
 
 
 def _families(nodes: DataFrame) -> DataFrame:
-    """``(node, family)`` of nodes that share a key with another node."""
+    """``(node, family)``: for each key that nodes share, all of them are in
+    the family of the smallest one."""
     keys = saved(_keys(nodes), "prefix-keys")
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key", "low")
-    pairs = keys.join(small(saved(shared, "shared-keys")), "key").where("node > low").select("node", "low").distinct()
-    return connected_components(pairs).withColumnRenamed("component", "family")
+    shared = keys.groupBy("key").agg(F.min("node").alias("family"), F.max("node").alias("high")).where("family < high").select("key", "family")
+    return keys.join(small(saved(shared, "shared-keys")), "key").select("node", "family").distinct()
 
 
 def _compare(width: int, threshold: float):
-    """A function that verifies all pairs of one block, or between two."""
+    """A function that verifies all pairs of one block, or between two, but
+    for those that an earlier family has as well."""
     percent = round(threshold * 100, 6)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -236,6 +312,11 @@ def _compare(width: int, threshold: float):
         if second.any():  # pairs inside either block are compared elsewhere
             linked &= second[:, None] != second[None, :]
         np.fill_diagonal(linked, False)
+        families = np.concatenate(group["families"].to_list())
+        member = np.repeat(np.arange(len(sets)), [len(f) for f in group["families"]])
+        for earlier in np.unique(families[families < group["family"].iloc[0]]):
+            both = member[families == earlier]
+            linked[np.ix_(both, both)] = False
         links = linked @ group["copies"].to_numpy(np.float64)
         np.fill_diagonal(linked, True)
         low = np.arange(len(sets))
@@ -262,9 +343,12 @@ def _links(docs: DataFrame, nodes: DataFrame, width: int, threshold: float) -> D
     )
     owners = owners.join(families, "node")
     parts = F.greatest(F.count(F.lit(1)) / BLOCK_NODES, F.sum("size") / BLOCK_SHINGLES)
-    members = owners.join(owners.groupBy("family").agg(F.ceil(parts).cast("int").alias("blocks")), "family").select(
-        "node", "family", "copies", F.col("one.doc_id").alias("owner_id"), F.col("one.text_key").alias("text_key"), "blocks",
+    members = owners.join(owners.groupBy("family").agg(F.ceil(parts).alias("blocks")), "family")
+    # A node's families in order, each with its number of blocks.
+    members = members.groupBy("node", "copies", F.col("one.doc_id").alias("owner_id"), F.col("one.text_key").alias("text_key")).agg(
+        F.sort_array(F.collect_list(F.struct("family", "blocks"))).alias("places")
     )
+    members = members.select("node", "copies", "owner_id", "text_key", F.col("places.family").alias("families"), F.col("places.blocks").alias("blocks"))
     members = small(saved(members, "family-members"))
     texts = docs.withColumn("text_key", F.xxhash64("text")).join(members, "text_key").where(F.col("doc_id").eqNullSafe(F.col("owner_id")))
 
@@ -275,11 +359,12 @@ def _links(docs: DataFrame, nodes: DataFrame, width: int, threshold: float) -> D
                 raw = pa.array([tokens[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
                 yield pa.record_batch([*(c[row:end] for c in batch.columns[1:]), raw], [*batch.schema.names[1:], "tokens"])
 
-    full = texts.select("text", "node", "family", "copies", "blocks").mapInArrow(
-        sets, "node long, family long, copies long, blocks int, tokens binary"
+    full = texts.select("text", "node", "copies", "families", "blocks").mapInArrow(
+        sets, "node long, copies long, families array<long>, blocks array<long>, tokens binary"
     )
+    full = full.select("node", "copies", "families", "tokens", F.inline(F.arrays_zip(F.col("families").alias("family"), F.col("blocks").alias("blocks"))))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = full.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = full.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
     dealt = dealt.withColumn("left", F.least("block", "with")).withColumn("right", F.greatest("block", "with"))
     return dealt.groupBy("family", "left", "right").applyInPandas(_compare(width, threshold), "node long, other long, links long")
 

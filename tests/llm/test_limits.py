@@ -96,3 +96,22 @@ def test_large_group_of_near_copies(spark, monkeypatch):
     sets = [{tuple(w[k : k + 5]) for k in range(86)} for w in map(str.split, texts)]
     links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
     assert {x.doc_id: (x.component_id, x.n_links) for x in got.collect()} == {i: (i % 2, n) for i, n in enumerate(links)}
+
+
+def test_chains_of_candidates_are_not_compared_as_one_family(spark):
+    # Made-up texts: each shares three words with the one before it and three with the next.
+    texts = [" ".join(f"w{i + k // 3}x{k % 3}" for k in range(6)) for i in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    nodes = jaccard_join._nodes(docs, 1, 0.55)
+    sizes = [r["count"] for r in jaccard_join._families(nodes).groupBy("family").count().collect()]
+    assert len(sizes) > 10 and max(sizes) <= 3
+
+
+def test_tokens_that_texts_share_are_all_marked(spark):
+    docs = spark.createDataFrame([(i, f"a{i} b{i // 2} c{i} d{i} e{i}") for i in range(2000)], "doc_id long, text string")
+    nodes = jaccard_join._nodes(docs, 1, 0.6)
+    table = jaccard_join._shared_tokens(nodes)
+    tokens, counts = np.unique([t for r in nodes.collect() for t in r.tokens], return_counts=True)
+    marked = jaccard_join._marked(tokens.view(np.uint64), table)
+    assert marked[counts > 1].all() and (counts > 1).sum() == 1000
+    assert marked[counts == 1].mean() < 0.2
