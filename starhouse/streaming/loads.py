@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starhouse.functions import sas_days_to_date, trim_spaces
+from starhouse.functions import row_hashes, sas_days_to_date, trim_spaces
 from starhouse.plans.fact import fact_from_records, merge_into_partitions
 from starhouse.plans.model import ARRIVAL_RECORDS
+from starhouse.plans.records import latest_record_per_cicid as latest_rows
 from starhouse.sources.releases import append, publish, read_published
 
 
@@ -62,12 +63,6 @@ def start_fact_stream(
     return writer.start()
 
 
-def latest_rows(df: DataFrame) -> DataFrame:
-    """Distinct rows with the greatest ``landed_at`` of their record id."""
-    latest = df.select(F.col("cicid").alias("__id"), F.col("landed_at").alias("__at")).groupBy("__id").agg(F.max("__at").alias("__latest"))
-    return df.join(latest, (F.col("cicid") == F.col("__id")) & (F.col("landed_at") == F.col("__latest")), "left_semi").distinct()
-
-
 def start_latest_record_stream(
     spark: SparkSession,
     source_dir: str,
@@ -105,14 +100,10 @@ def port_day_counts(records: DataFrame) -> DataFrame:
     """Distinct records per port and arrival day (works on a batch or a
     stream). Records are told apart by 128 bits of hashes, which is all that a
     stream has to remember of them."""
-    columns = [F.col(f"`{c}`") for c in records.columns]
-    # A hash skips NULLs, so where they are is hashed as well.
-    missing = F.concat(*[F.isnull(c).cast("int").cast("string") for c in columns])
     keyed = records.select(
         trim_spaces("i94port").alias("port_of_entry"),
         sas_days_to_date("arrdate").alias("arrival_date"),
-        F.xxhash64(missing, *columns).alias("hash1"),
-        F.xxhash64(F.lit(1), *reversed(columns), missing).alias("hash2"),
+        *row_hashes(records.columns),
     )
     return keyed.dropDuplicates().groupBy("port_of_entry", "arrival_date").agg(F.count(F.lit(1)).alias("arrivals"))
 
