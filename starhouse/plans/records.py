@@ -1,9 +1,10 @@
 """Reports over the raw arrival records, before any conformance.
 
 Raw records repeat: exact copies, and re-sent versions of a record with a
-later landing time. Reports that count records first collapse exact copies
-with one whole-row aggregation that also keeps the number of copies, so
-later steps see each distinct row once and can still count deliveries.
+later landing time. Reports that count records first collapse exact copies,
+told apart by 128 bits of hashes: tasks hold and exchange these and the few
+columns that a report reads, never whole rows. Where deliveries count, the
+number of copies is kept.
 Grouping always aggregates partially on each task before the shuffle, so
 a record id, port or batch holding a large share of the rows does not
 land whole on one task.
@@ -11,18 +12,24 @@ land whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions import parse_date, sas_days_to_date, to_bigint, to_int, trim_spaces, utc_date
+from starhouse.functions import parse_date, row_hashes, sas_days_to_date, to_bigint, to_int, trim_spaces, utc_date
 
 LATE_AFTER_DAYS = 7
 
 
-def distinct_with_copies(raw: DataFrame) -> DataFrame:
-    """Distinct rows (all columns, NULLs equal, NaNs equal) with
-    ``__copies``, the number of rows equal to each."""
-    return raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+def distinct_with_copies(raw: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of each distinct row (by all columns of ``raw``, NULLs
+    equal, NaNs equal) with ``__copies``, the number of rows equal to it."""
+    rows = raw.select(*columns, *row_hashes(raw.columns))
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__copies")).drop("hash1", "hash2")
+
+
+def distinct_records(raw: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of each distinct row of ``raw``."""
+    return distinct_with_copies(raw, *columns).drop("__copies")
 
 
 def arrival_day(raw_arrdate: str = "arrdate") -> F.Column:
@@ -33,8 +40,8 @@ def arrivals_by_mode(raw: DataFrame, modes: DataFrame) -> DataFrame:
     """Distinct raw records per travel mode and file month, with the mode
     label (the smallest label of the code when several exist)."""
     grouped = (
-        raw.dropDuplicates()
-        .groupBy(to_int("i94mode").alias("mode"), to_int("i94yr").alias("year"), to_int("i94mon").alias("month"))
+        distinct_records(raw, to_int("i94mode").alias("mode"), to_int("i94yr").alias("year"), to_int("i94mon").alias("month"))
+        .groupBy("mode", "year", "month")
         .agg(F.count(F.lit(1)).alias("records"))
     )
     labels = modes.groupBy(F.col("code").alias("__code")).agg(F.min("mode_name").alias("mode_name"))
@@ -48,7 +55,8 @@ def overstays_by_visatype(raw: DataFrame) -> DataFrame:
     limit)."""
     dep = sas_days_to_date("depdate")
     limit = parse_date("dtaddto", "MMddyyyy")
-    d = raw.dropDuplicates().select(
+    d = distinct_records(
+        raw,
         trim_spaces("visatype").alias("visatype"),
         to_int("i94yr").alias("year"),
         to_int("i94mon").alias("month"),
@@ -66,10 +74,9 @@ def overstays_by_visatype(raw: DataFrame) -> DataFrame:
 def top_airlines_per_port(raw: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` carriers with most distinct records per port (ties by
     carrier code). Ranking runs over one row per (port, carrier)."""
-    d = raw.dropDuplicates().where(F.col("i94port").isNotNull() & F.col("airline").isNotNull())
-    counts = d.groupBy(trim_spaces("i94port").alias("port_of_entry"), trim_spaces("airline").alias("airline")).agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    known = raw.where(F.col("i94port").isNotNull() & F.col("airline").isNotNull())
+    d = distinct_records(known, trim_spaces("i94port").alias("port_of_entry"), trim_spaces("airline").alias("airline"))
+    counts = d.groupBy("port_of_entry", "airline").agg(F.count(F.lit(1)).alias("records"))
     w = Window.partitionBy("port_of_entry").orderBy(F.col("records").desc(), F.col("airline").asc())
     ranked = counts.withColumn("airline_rank", F.row_number().over(w).cast("int")).where(F.col("airline_rank") <= n)
     return ranked.select("port_of_entry", "airline_rank", "airline", "records")
@@ -79,7 +86,7 @@ def record_version_history(raw: DataFrame) -> DataFrame:
     """Per record id delivered in two or more versions: versions,
     deliveries, first and last landing, and whether the departure
     changed (NULL counts as a value)."""
-    versions = distinct_with_copies(raw)
+    versions = distinct_with_copies(raw, "cicid", "landed_at", "depdate")
     per_id = versions.groupBy("cicid").agg(
         F.count(F.lit(1)).alias("versions"),
         F.sum("__copies").cast("bigint").alias("deliveries"),
@@ -101,7 +108,7 @@ def record_version_history(raw: DataFrame) -> DataFrame:
 def landing_batch_summary(raw: DataFrame) -> DataFrame:
     """Per landing batch (one ``landed_at`` value): rows, distinct rows,
     distinct record ids, late rows and the arrival-day range."""
-    versions = distinct_with_copies(raw)
+    versions = distinct_with_copies(raw, "cicid", "landed_at", "arrdate")
     arr = arrival_day()
     late = F.datediff(utc_date("landed_at"), arr) > LATE_AFTER_DAYS
     return versions.groupBy("landed_at").agg(
@@ -117,24 +124,28 @@ def landing_batch_summary(raw: DataFrame) -> DataFrame:
 def late_records_by_landing_day(raw: DataFrame) -> DataFrame:
     """Distinct records that landed more than seven days after arrival, by
     landing day and arrival month, with the longest delay."""
-    d = raw.dropDuplicates().select(utc_date("landed_at").alias("landed_day"), arrival_day().alias("arr"))
+    d = distinct_records(raw, utc_date("landed_at").alias("landed_day"), arrival_day().alias("arr"))
     d = d.withColumn("delay", F.datediff("landed_day", "arr")).where(F.col("delay") > LATE_AFTER_DAYS)
     return d.groupBy("landed_day", F.year("arr").alias("arrival_year"), F.month("arr").alias("arrival_month")).agg(
         F.count(F.lit(1)).alias("late_records"), F.max("delay").cast("int").alias("max_delay_days")
     )
 
 
-def latest_record_per_cicid(raw: DataFrame) -> DataFrame:
-    """Per record id, the distinct rows with the greatest landing time.
+def newest_landings(raw: DataFrame) -> DataFrame:
+    """Per record id, all rows with the greatest landing time, copies too.
 
     The latest time per id comes from a partial aggregation; the rows are
     then kept by a semi join on (id, time), so a hot id is never gathered
-    into one window partition.
+    into one window partition, and only columns that are used later on are
+    exchanged.
     """
-    d = raw.dropDuplicates()
-    latest = d.groupBy(F.col("cicid").alias("__id")).agg(F.max("landed_at").alias("__latest"))
-    cond = (d.cicid == F.col("__id")) & (d.landed_at == F.col("__latest"))
-    return d.join(latest, cond, "left_semi")
+    latest = raw.select(F.col("cicid").alias("__id"), F.col("landed_at").alias("__at")).groupBy("__id").agg(F.max("__at").alias("__latest"))
+    return raw.join(latest, (F.col("cicid") == F.col("__id")) & (F.col("landed_at") == F.col("__latest")), "left_semi")
+
+
+def latest_record_per_cicid(raw: DataFrame) -> DataFrame:
+    """Per record id, the distinct rows with the greatest landing time."""
+    return newest_landings(raw).dropDuplicates()
 
 
 def traveller_sketches(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
