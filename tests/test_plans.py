@@ -52,3 +52,22 @@ def test_published_fact_prunes_partitions(spark, sf001, scratch):
     plan = _plan(q)
     assert "PartitionFilters: [isnotnull(month" in plan
     assert q.where(F.col("month") != 1).count() == 0
+
+
+def test_reports_on_newest_records_exchange_few_columns(spark, sf001):
+    """Neither occupations nor flight numbers are read for days in the country."""
+    for report in (jobs.visitors_present_by_state_day, jobs.overstays_by_visatype):
+        exchanged = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        grouped = [line for line in exchanged.splitlines() if "Aggregate [" in line]
+        assert grouped and not any("occup#" in line.split("], [")[0] for line in grouped)
+
+
+def test_copies_are_told_apart_without_whole_rows(spark):
+    from starhouse.plans.profiling import duplicate_rows
+
+    nan = float("nan")  # made-up rows: two pairs of copies, and two rows that differ in where a NULL is
+    rows = [(0.0, None, "a"), (-0.0, None, "a"), (nan, "b", None), (nan, "b", None), (nan, None, "b"), (None, "b", None)]
+    report = duplicate_rows({"t": spark.createDataFrame(rows, "x double, y string, z string")})
+    assert [tuple(r) for r in report.collect()] == [("t", 6, 4, 2)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [" in plan and "Aggregate [x#" not in plan
