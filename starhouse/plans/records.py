@@ -5,7 +5,7 @@ later landing time. Reports that count records first collapse exact copies,
 told apart by 128 bits of hashes: tasks hold and exchange these and the few
 columns that a report reads, never whole rows. Where deliveries count, the
 number of copies is kept.
-Grouping always aggregates partially on each task before the shuffle, so
+Counts always aggregate partially on each task before the shuffle, so
 a record id, port or batch holding a large share of the rows does not
 land whole on one task.
 """
@@ -131,21 +131,27 @@ def late_records_by_landing_day(raw: DataFrame) -> DataFrame:
     )
 
 
-def newest_landings(raw: DataFrame) -> DataFrame:
-    """Per record id, all rows with the greatest landing time, copies too.
+def _by_newest_landing(raw: DataFrame) -> DataFrame:
+    """Rows of the greatest landing time per record id, with ``__part``, which
+    is equal for equal ids.
 
-    The latest time per id comes from a partial aggregation; the rows are
-    then kept by a semi join on (id, time), so a hot id is never gathered
-    into one window partition, and only columns that are used later on are
-    exchanged.
+    Rows are exchanged once, by that number: the ranking and whatever groups by
+    it afterwards find them in place. A task sorts the rows of its ids and can
+    spill them, so an id with very many rows is slow but fits.
     """
-    latest = raw.select(F.col("cicid").alias("__id"), F.col("landed_at").alias("__at")).groupBy("__id").agg(F.max("__at").alias("__latest"))
-    return raw.join(latest, (F.col("cicid") == F.col("__id")) & (F.col("landed_at") == F.col("__latest")), "left_semi")
+    placed = raw.where("cicid is not null and landed_at is not null").withColumn("__part", F.hash("cicid")).repartition("__part")
+    newest = Window.partitionBy("__part", "cicid").orderBy(F.col("landed_at").desc())
+    return placed.withColumn("__rank", F.rank().over(newest)).where("__rank = 1").drop("__rank")
+
+
+def newest_landings(raw: DataFrame) -> DataFrame:
+    """Per record id, all rows with the greatest landing time, copies too."""
+    return _by_newest_landing(raw).drop("__part")
 
 
 def latest_record_per_cicid(raw: DataFrame) -> DataFrame:
     """Per record id, the distinct rows with the greatest landing time."""
-    return newest_landings(raw).dropDuplicates()
+    return _by_newest_landing(raw).dropDuplicates().drop("__part")
 
 
 def traveller_sketches(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -26,6 +26,9 @@ from starhouse.plans.model import ARRIVAL_RECORDS
 from starhouse.plans.records import latest_record_per_cicid as latest_rows
 from starhouse.sources.releases import append, publish, read_published
 
+# Most rows in a file of latest records.
+ROWS_PER_FILE = 2_000_000
+
 
 def record_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Raw records as a stream of Parquet landing files, read with the
@@ -77,7 +80,7 @@ def start_latest_record_stream(
     in, and rows of a replayed batch count once. :func:`compact_latest` writes
     a table without the replaced versions."""
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        append(latest_rows(batch), table_path)
+        append(latest_rows(batch), table_path, rows_per_file=ROWS_PER_FILE)
 
     writer = record_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_dir

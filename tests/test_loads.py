@@ -90,3 +90,16 @@ def test_latest_and_count_streams(spark, data_dir, scratch):
     counts = os.path.join(scratch, "counts")
     start_port_day_count_stream(spark, src, os.path.join(scratch, "ck2"), counts, 2).awaitTermination()
     same_rows(read_published(spark, counts), port_day_counts(raw))
+
+
+def test_latest_records_are_exchanged_once(spark, data_dir):
+    raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "arrival_records.parquet"))
+    plan = latest_rows(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_latest_records_of_odd_ids(spark):
+    nan = float("nan")
+    rows = [(1.0, 1, "a"), (1.0, 2, "b"), (1.0, 2, "b"), (1.0, 2, None), (nan, 1, "c"), (nan, 3, "d"), (None, 4, "e"), (0.0, 1, "f"), (-0.0, 2, "g"), (5.0, None, "h")]
+    raw = spark.createDataFrame(rows, "cicid double, at long, v string").selectExpr("cicid", "timestamp_seconds(at) AS landed_at", "v")
+    assert sorted(r.v or "" for r in latest_rows(raw).collect()) == ["", "b", "d", "g"]
