@@ -89,20 +89,19 @@ def write_archive(
         where, target = _file(path)
         out = None
         for batch in batches:
-            for row in range(0, len(batch), 1000):
-                rows = batch.slice(row, 1000)
-                packed, counts = [], []
-                for ids in tokenizer.encode(rows.column(1).to_pylist()):
-                    packed.append(compressor.compress(np.append(ids, np.uint32(end_id)).astype(kind).tobytes()))
-                    counts.append(len(ids) + 1)
+            for row, end, ids, offsets in tokenizer.encode_column(batch.column(1)):
+                ids = np.insert(ids.astype(kind), offsets[1:], end_id)
+                counts = np.diff(offsets) + 1
+                ends = np.cumsum(counts)
+                packed = [compressor.compress(ids[a:b]) for a, b in zip(ends - counts, ends)]
                 sizes = np.array([len(x) for x in packed], np.int64)
                 if out is None:
                     out = where.open_output_stream(target)
                     out.write(MAGIC + digest)
                 out.write(b"".join(packed))
-                columns = [rows.column(0), pa.array(at + np.cumsum(sizes) - sizes), pa.array(sizes), pa.array(counts, pa.int64())]
+                columns = [batch.column(0).slice(row, end - row), pa.array(at + np.cumsum(sizes) - sizes), pa.array(sizes), pa.array(counts, pa.int64())]
                 index.append(pa.record_batch(columns, ["doc_id", "offset", "size", "n_tokens"]))
-                at, tokens = at + int(sizes.sum()), tokens + sum(counts)
+                at, tokens = at + int(sizes.sum()), tokens + int(ends[-1])
         if out is not None:
             table = pa.BufferOutputStream()
             with pa.ipc.new_stream(table, index[0].schema) as stream:

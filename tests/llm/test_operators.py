@@ -23,6 +23,7 @@ from starhouse.llm.token_archive import archived_documents
 from starhouse.llm.token_counts import document_token_counts
 from starhouse.llm.toxicity import toxic_documents
 from starhouse.llm.warc import archived_pages
+from starhouse.llm.word_tokens import WordTokenizer
 
 PASSAGE = [f"w{i}" for i in range(40)]
 
@@ -131,6 +132,16 @@ def test_token_archive_round_trip(docs):
         start += len(ids)
 
 
+def test_words_are_encoded_once_whatever_their_case_and_marks():
+    file = tokenizer_path(WORD_TOKENIZER)
+    tokenizer, library = WordTokenizer(file), Tokenizer.from_file(file)
+    texts = ["Tree, tree. TREE,\nÉté été ÉTÉ.", None, "", "don't (tree) a1 x—. İ, <|endoftext|> Σς\ttree"]
+    assert [x.tolist() for x in tokenizer.encode(texts)] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    tokenizer.pieces.clear()
+    tokenizer.encode(texts[:1])
+    assert set(tokenizer.pieces) == {"tree", "été", ",", "."}
+
+
 def test_token_counts_across_blocks(spark, scratch):
     ids = np.array([5, 5, 0, 0, 5, 5, 5, 5, 5, 5, 5, 0, 5, 5], "<u2")  # 0 ends a document
     ids.tofile(os.path.join(scratch, "a.tokens"))
