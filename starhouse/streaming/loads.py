@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.functions import row_hashes, sas_days_to_date, trim_spaces
-from starhouse.plans.fact import fact_from_records, merge_into_partitions
+from starhouse.plans.fact import merge_landing_batch
 from starhouse.plans.model import ARRIVAL_RECORDS
 from starhouse.plans.records import latest_record_per_cicid as latest_rows
 from starhouse.sources.releases import append, publish, read_published
@@ -56,8 +56,7 @@ def start_fact_stream(
     appended, so a batch that is replayed after a failure adds nothing twice.
     """
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        rows = fact_from_records(batch, dims)
-        merge_into_partitions(spark, fact_path, rows)
+        merge_landing_batch(spark, fact_path, batch, dims)
 
     writer = record_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_dir

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starhouse.plans import jobs
 from starhouse.plans.build import build_table, read_table
-from starhouse.plans.fact import backfill_month, fact_from_records, replay_landings
+from starhouse.plans.fact import backfill_month, fact_from_records, missing_rows, replay_landings
 from starhouse.plans.model import ARRIVALS, DIMENSIONS, FACT_PARTITIONS
 from starhouse.sources.releases import append, read_published
 from starhouse.spec import Layout
@@ -103,3 +103,13 @@ def test_latest_records_of_odd_ids(spark):
     rows = [(1.0, 1, "a"), (1.0, 2, "b"), (1.0, 2, "b"), (1.0, 2, None), (nan, 1, "c"), (nan, 3, "d"), (None, 4, "e"), (0.0, 1, "f"), (-0.0, 2, "g"), (5.0, None, "h")]
     raw = spark.createDataFrame(rows, "cicid double, at long, v string").selectExpr("cicid", "timestamp_seconds(at) AS landed_at", "v")
     assert sorted(r.v or "" for r in latest_rows(raw).collect()) == ["", "b", "d", "g"]
+
+
+def test_merge_compares_rows_by_hashes(spark):
+    """Of the rows that a fact holds, a merge exchanges no columns."""
+    names = ARRIVALS.fieldNames()
+    made = lambda *values: spark.createDataFrame([tuple({"cic_id": i, "state": s}.get(c) for c in names) for i, s in values], ARRIVALS)
+    left = missing_rows(made((1, "NY"), (2, None), (None, "NY"), (3, "")), made((1, "NY"), (1, "NY"), (2, None), (3, None)))
+    assert {(r.cic_id, r.state) for r in left.collect()} == {(None, "NY"), (3, "")}
+    join = [line for line in left._jdf.queryExecution().optimizedPlan().toString().splitlines() if "LeftAnti" in line]
+    assert len(join) == 1 and "hash1#" in join[0] and "state#" not in join[0]
