@@ -131,27 +131,27 @@ def late_records_by_landing_day(raw: DataFrame) -> DataFrame:
     )
 
 
-def _by_newest_landing(raw: DataFrame) -> DataFrame:
+def by_newest_landing(raw: DataFrame, part: Column | None = None) -> DataFrame:
     """Rows of the greatest landing time per record id, with ``__part``, which
-    is equal for equal ids.
+    is equal for equal ids: ``part``, or a hash of the id.
 
     Rows are exchanged once, by that number: the ranking and whatever groups by
     it afterwards find them in place. A task sorts the rows of its ids and can
     spill them, so an id with very many rows is slow but fits.
     """
-    placed = raw.where("cicid is not null and landed_at is not null").withColumn("__part", F.hash("cicid")).repartition("__part")
+    placed = raw.where("cicid is not null and landed_at is not null").withColumn("__part", F.hash("cicid") if part is None else part).repartition("__part")
     newest = Window.partitionBy("__part", "cicid").orderBy(F.col("landed_at").desc())
     return placed.withColumn("__rank", F.rank().over(newest)).where("__rank = 1").drop("__rank")
 
 
 def newest_landings(raw: DataFrame) -> DataFrame:
     """Per record id, all rows with the greatest landing time, copies too."""
-    return _by_newest_landing(raw).drop("__part")
+    return by_newest_landing(raw).drop("__part")
 
 
 def latest_record_per_cicid(raw: DataFrame) -> DataFrame:
     """Per record id, the distinct rows with the greatest landing time."""
-    return _by_newest_landing(raw).dropDuplicates().drop("__part")
+    return by_newest_landing(raw).dropDuplicates().drop("__part")
 
 
 def traveller_sketches(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:

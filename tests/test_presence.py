@@ -107,3 +107,22 @@ def test_small_cells_tell_less(spark, scratch):
     }
     publish_research_counts(spark.createDataFrame([], schema), path)
     assert read_published(spark, path).agg(F.count("*")).first()[0] == 0
+
+
+def test_newest_stays_equal_the_fact_of_the_newest_versions(spark, sf001):
+    from starhouse.plans import jobs
+    from starhouse.plans.fact import fact_from_records, newest_stays
+    from starhouse.plans.records import newest_landings
+
+    layout = jobs.layout_for(spark, sf001)
+    raw, dims = jobs.raw_records(spark, layout), jobs.dims(spark, layout, "states", "countries")
+    # Made up: copies, ids that differ only after the point, and newer versions to an unknown state.
+    later = raw.where("cicid % 5 = 0").withColumns({"i94addr": F.lit("??"), "landed_at": F.expr("landed_at + interval 900 days")})
+    raw = raw.union(raw.where("cicid % 3 = 0").withColumn("cicid", F.col("cicid") + 0.5)).union(later).union(raw.where("cicid % 7 = 0"))
+    stays = newest_stays(raw, dims)
+    want = fact_from_records(newest_landings(raw), dims).select(*stays.columns)
+    assert want.count() > 0 and stays.exceptAll(want).isEmpty() and want.exceptAll(stays).isEmpty()
+    # One exchange of records: the ranking and the removal of copies find them in place.
+    plan = stays._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1 and plan.count("Exchange hashpartitioning(__part") == 1
+    assert not any("Exchange hashpartitioning(" in line and "hash1#" in line.split("ENSURE")[0] for line in plan.splitlines())
