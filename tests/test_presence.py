@@ -126,3 +126,18 @@ def test_newest_stays_equal_the_fact_of_the_newest_versions(spark, sf001):
     plan = stays._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_COL") == 1 and plan.count("Exchange hashpartitioning(__part") == 1
     assert not any("Exchange hashpartitioning(" in line and "hash1#" in line.split("ENSURE")[0] for line in plan.splitlines())
+
+
+def test_visit_history_holds_each_record_once(spark):
+    from starhouse.plans.travellers import traveller_visit_history
+
+    # Made-up records: copies, versions, a padded port, and NULLs in every column.
+    rows = [
+        (7.0, 1.0, 0.0, "NYC"), (7.0, 1.0, 0.0, "NYC"), (7.5, 1.0, 3.0, " NYC "), (7.0, 2.0, None, "LAX"), (7.0, None, 9.0, None),
+        (8.0, None, None, None), (None, 3.0, 1.0, "NYC"), (float("nan"), 3.0, 1.0, "NYC"),
+    ]
+    history = traveller_visit_history(spark.createDataFrame(rows, "admnum double, cicid double, arrdate double, i94port string"))
+    assert sorted(tuple(r) for r in history.collect()) == [
+        (7, 2, dt.date(1960, 1, 1), dt.date(1960, 1, 10), 2), (8, 0, None, None, 0),
+    ]
+    assert "Expand" not in history._jdf.queryExecution().optimizedPlan().toString()
